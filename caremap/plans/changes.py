@@ -75,3 +75,49 @@ def sync_registry_stream(spark: SparkSession, tables_dir: str, sync_dir: str | N
 def change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, updated and deleted keys and events per commit version."""
     return ops.change_activity(read_table(spark, tables_dir, REGISTRY_CHANGES))
+
+
+# ----------------------------------------------------------------------------- SQL statements
+
+_PAYLOAD = ["name", "address_city", "address_stateOrRegion", "capability", "source_types", "latitude", "longitude"]
+_RANK = ("CASE _change_type WHEN 'insert' THEN 0 WHEN 'update_preimage' THEN 1 WHEN 'update_postimage' THEN 2 "
+         "WHEN 'delete' THEN 3 ELSE 4 END")
+_REG_COLS = ["facility_id", "unique_id", "name", "organization_type", "capability", "description", "cluster_id",
+             "source_urls", "specialties", "equipment", "procedure", "source_types", "source_ids", "address_line1",
+             "address_line2", "address_line3", "address_city", "address_stateOrRegion", "address_zipOrPostcode",
+             "address_country", "address_countryCode", "latitude", "longitude", "capacity", "numberDoctors",
+             "number_of_facts_about_the_organization", "affiliated_staff_presence", "custom_logo_presence",
+             "distinct_social_media_presence_count", "engagement_metrics_n_followers", "engagement_metrics_n_likes",
+             "engagement_metrics_n_engagements", "phone_numbers", "email", "websites"]
+
+SEED_REGISTRY_COPY_SQL = "SELECT " + ", ".join(
+    f"replace({c}, chr(0), '') AS {c}" if c in ("name", "description") else c for c in _REG_COLS) + " FROM facility_records"
+
+DUPLICATE_UNIQUE_IDS_SQL = f"""
+WITH k AS (SELECT unique_id, count(*) AS rows FROM facility_records GROUP BY unique_id HAVING count(*) > 1),
+d AS (SELECT unique_id, count(*) AS distinct_records FROM (SELECT DISTINCT * FROM facility_records) GROUP BY unique_id),
+i AS (SELECT unique_id, list_sort(list(DISTINCT facility_id)) AS facility_ids FROM facility_records
+      WHERE facility_id IS NOT NULL GROUP BY unique_id)
+SELECT k.unique_id, k.rows, d.distinct_records, coalesce(i.facility_ids, CAST([] AS BIGINT[])) AS facility_ids
+FROM k JOIN d ON k.unique_id = d.unique_id LEFT JOIN i ON k.unique_id = i.unique_id"""
+
+REGISTRY_CHANGES_SINCE_SQL = f"""
+SELECT * FROM registry_changes WHERE _commit_version >= 0
+ORDER BY _commit_version, _commit_timestamp, unique_id, {_RANK}, {", ".join(f"{c} NULLS FIRST" for c in _PAYLOAD)}"""
+
+APPLY_REGISTRY_CHANGES_SQL = f"""
+SELECT {", ".join(_PAYLOAD[:0] + ["unique_id"] + _PAYLOAD)}, _commit_version AS version FROM (
+  SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY _commit_version DESC, _commit_timestamp DESC,
+    {_RANK} DESC, {", ".join(f"{c} DESC NULLS LAST" for c in _PAYLOAD)}) AS rn
+  FROM registry_changes WHERE _change_type <> 'update_preimage')
+WHERE rn = 1 AND _change_type <> 'delete'"""
+
+SYNC_REGISTRY_STREAM_SQL = APPLY_REGISTRY_CHANGES_SQL
+
+CHANGE_ACTIVITY_SQL = """
+SELECT _commit_version, min(_commit_timestamp) AS commit_time,
+  count(DISTINCT unique_id) FILTER (WHERE _change_type = 'insert') AS inserts,
+  count(DISTINCT unique_id) FILTER (WHERE _change_type = 'update_postimage') AS updates,
+  count(DISTINCT unique_id) FILTER (WHERE _change_type = 'delete') AS deletes,
+  count(*) AS events
+FROM (SELECT DISTINCT * FROM registry_changes) GROUP BY _commit_version ORDER BY _commit_version"""

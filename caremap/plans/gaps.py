@@ -8,7 +8,7 @@ from caremap.operators import gaps as ops
 from caremap.operators.enrich import registry_without_lookups
 from caremap.plans import sqltext as q
 from caremap.plans.cleaning import ENRICHED_REGISTRY_SQL, cleaned_registry
-from caremap.plans.scoring import scores
+from caremap.plans.scoring import SCORES_SQL, scores
 from caremap.tables import DISTRICT_MART, REGISTRY, SURVEY, read_table
 
 DEFAULT_CAPABILITY = "ICU"
@@ -210,3 +210,11 @@ COVERAGE_BANDS_SQL = f"""
 SELECT district_name, state_ut, {_band('hh_electricity_pct')} AS electricity_band,
   {_band('hh_improved_water_pct')} AS water_band, {_band('hh_improved_sanitation_pct')} AS sanitation_band,
   {_band('birth_registered_pct')} AS birth_reg_band FROM district_indicators"""
+
+STATE_GAPS_BY_CAPABILITY_SQL = _state_gaps_sql(f"""
+SELECT r.* FROM ({SUPPLY_ROWS_SQL}) r JOIN ({SCORES_SQL}) s
+  ON r.facility_id = s.facility_id AND s.capability = '{DEFAULT_CAPABILITY}'""")
+
+HEATMAP_POINTS_BY_CAPABILITY_SQL = f"""
+SELECT h.* FROM ({HEATMAP_POINTS_SQL}) h JOIN ({SCORES_SQL}) s
+  ON h.facility_id = s.facility_id AND s.capability = '{DEFAULT_CAPABILITY}'"""

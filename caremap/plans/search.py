@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremap.operators import search as ops
 from caremap.operators.enrich import registry_without_lookups
-from caremap.plans.cleaning import cleaned_registry
-from caremap.plans.scoring import scores
+from caremap.plans import sqltext as q
+from caremap.plans.cleaning import ENRICHED_REGISTRY_SQL, cleaned_registry
+from caremap.plans.scoring import _LIGHT_SQL, SCORES_SQL, scores
 from caremap.tables import FACILITY_MART, REGISTRY, SURVEY, read_table
 
 
@@ -69,3 +70,113 @@ def facility_detail(spark: SparkSession, tables_dir: str, ids=None) -> DataFrame
     """Full records of the requested facilities (all when ``ids`` is None)."""
     return ops.facility_detail(cleaned_registry(spark, tables_dir), scores(spark, tables_dir),
                                read_table(spark, tables_dir, FACILITY_MART), ids)
+
+
+# ----------------------------------------------------------------------------- SQL statements
+
+_VALID = "coalesce(regexp_matches(trim(name, ' '), '^[A-Za-z0-9]'), false)"
+_SIGNALS = ["ts_branding", "ts_social", "ts_activity", "ts_engagement", "ts_estab", "ts_info", "ts_staff",
+            "trust_score_overall"]
+
+PLATFORM_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM ({_LIGHT_SQL}) WHERE {_VALID}) AS total_facilities,
+  count(DISTINCT state_ut) AS states_covered, count(DISTINCT district_name) AS districts_covered,
+  CASE WHEN count(females_per_1000_males) > 0 THEN
+    {q.ratio(q.div_half_up(f"sum({q.scaled('females_per_1000_males')}) * 10000", 'count(females_per_1000_males)'),
+             'CAST(10000000000 AS HUGEINT)', 1)} END AS avg_sex_ratio
+FROM district_indicators"""
+
+
+def _search_page_sql(rows: str, page: int = 1, size: int = 50) -> str:
+    return f"""
+WITH m AS (SELECT facility_id, name, organization_type, address_city, address_stateOrRegion AS state, address_country
+           FROM ({rows}) WHERE {_VALID}),
+t AS (SELECT count(*) AS total FROM m)
+SELECT m.*, t.total, CAST({page} AS INTEGER) AS page, CAST({size} AS INTEGER) AS page_size,
+  CAST(ceil(t.total / {size}) AS BIGINT) AS total_pages
+FROM (SELECT * FROM m ORDER BY name NULLS FIRST, facility_id NULLS FIRST, organization_type NULLS FIRST,
+      address_city NULLS FIRST, state NULLS FIRST, address_country NULLS FIRST LIMIT {size} OFFSET {(page - 1) * size}) m, t
+ORDER BY name NULLS FIRST, facility_id NULLS FIRST, organization_type NULLS FIRST, address_city NULLS FIRST,
+  state NULLS FIRST, address_country NULLS FIRST"""
+
+
+FACILITY_SEARCH_PAGE_SQL = _search_page_sql(f"SELECT * FROM ({ENRICHED_REGISTRY_SQL})")
+
+FACILITY_SEARCH_BY_FLAG_SQL = _search_page_sql(
+    f"SELECT * FROM ({ENRICHED_REGISTRY_SQL}) WHERE unique_id IN (SELECT unique_id FROM facility_gold WHERE has_icu)")
+
+STATE_LISTS_SQL = f"""
+SELECT list, state FROM (
+  SELECT DISTINCT 'facilities' AS list, state_canonical AS state, 0 AS o FROM ({_LIGHT_SQL})
+    WHERE state_canonical IS NOT NULL AND state_canonical <> ''
+  UNION ALL SELECT DISTINCT 'districts', state_ut, 1 FROM district_indicators WHERE state_ut IS NOT NULL
+  UNION ALL SELECT DISTINCT 'referral', state, 2 FROM facility_gold WHERE state IS NOT NULL AND state <> '')
+ORDER BY o, state"""
+
+DISTRICT_INDICATOR_ROWS_SQL = """
+SELECT district_name, state_ut AS state, households_surveyed, hh_electricity_pct, hh_improved_water_pct,
+  hh_improved_sanitation_pct, birth_registered_pct FROM district_indicators ORDER BY state, district_name"""
+
+REFERRAL_SEARCH_SQL = f"""
+SELECT facility_id, facility_name AS name, city, state, address, phone, email, website, latitude, longitude,
+  {q.spark_round('icu_score', 2)} AS cap_score, icu_level AS cap_level,
+  {q.spark_round('overall_trust_score', 2)} AS overall_trust_score, doctors, beds, total_specialties, total_equipment
+FROM facility_gold WHERE state = 'Maharashtra' AND icu_level IN ('Strong Evidence', 'Partial Evidence')
+ORDER BY icu_score DESC NULLS LAST, beds DESC NULLS LAST, facility_id LIMIT 20"""
+
+
+def _signal_band(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} * 10 >= 70 THEN 'green' WHEN {c} * 10 >= 40 THEN 'amber' "
+            f"ELSE 'red' END")
+
+
+TRUST_SIGNAL_BANDS_SQL = f"""
+SELECT facility_id, unique_id, {", ".join(f"{_signal_band(s)} AS {s}_band" for s in _SIGNALS)} FROM facility_gold"""
+
+CAPABILITY_TRUST_SQL = f"""
+SELECT facility_id, capability, {q.spark_round('confidence_score / 10', 1)} AS trust_score,
+  confidence_rating AS trust_level, CAST(data_quality_score AS DOUBLE) AS data_completeness_score,
+  {q.spark_round('capability_evidence_score', 2)} AS digital_footprint_score
+FROM ({SCORES_SQL}) WHERE facility_id IS NOT NULL
+ORDER BY facility_id, confidence_score DESC, capability"""
+
+_MART_ORDER = ", ".join(f"{c} NULLS FIRST" for c in ["mid"] + _SIGNALS)
+
+TRUST_SIGNALS_SQL = f"""
+WITH g AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT unique_id, facility_id AS mid, {", ".join(_SIGNALS)},
+      row_number() OVER (PARTITION BY unique_id ORDER BY {_MART_ORDER}) AS rn
+    FROM facility_gold WHERE unique_id IS NOT NULL) WHERE rn = 1),
+w AS (SELECT DISTINCT facility_id, unique_id FROM facility_records WHERE facility_id IS NOT NULL AND unique_id IS NOT NULL),
+j AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT w.facility_id, g.*, row_number() OVER (PARTITION BY w.facility_id ORDER BY {_MART_ORDER}) AS rn
+    FROM w JOIN g ON w.unique_id = g.unique_id) WHERE rn = 1)
+SELECT facility_id, {", ".join(f"{q.spark_round(s, 1)} AS {s}" for s in _SIGNALS)} FROM j"""
+
+_DETAIL_FIELDS = ["name", "description", "organization_type", "capability", "specialties", "equipment", "procedure",
+                  "source_types", "source_ids", "address_city", "address_stateOrRegion", "address_country",
+                  "latitude", "longitude"]
+
+FACILITY_DETAIL_SQL = f"""
+WITH s AS (SELECT * FROM ({ENRICHED_REGISTRY_SQL}) WHERE facility_id IS NOT NULL),
+b AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY unique_id NULLS FIRST,
+      {", ".join(f"{c} NULLS FIRST" for c in _DETAIL_FIELDS)}) AS rn FROM s) WHERE rn = 1),
+ct AS (SELECT * FROM ({SCORES_SQL}) WHERE facility_id IS NOT NULL),
+l AS (
+  SELECT facility_id, list(struct_pack(capability := capability,
+      trust_score := {q.spark_round('confidence_score / 10', 1)}, trust_level := confidence_rating,
+      data_completeness_score := CAST(data_quality_score AS DOUBLE),
+      digital_footprint_score := {q.spark_round('capability_evidence_score', 2)})
+    ORDER BY confidence_score DESC, capability, confidence_rating, data_quality_score, capability_evidence_score) AS ts
+  FROM ct GROUP BY facility_id),
+sig AS ({TRUST_SIGNALS_SQL})
+SELECT b.facility_id, {", ".join("b." + c for c in _DETAIL_FIELDS[:10])}, b.address_stateOrRegion AS state,
+  b.address_country, CAST(b.latitude AS VARCHAR) AS latitude, CAST(b.longitude AS VARCHAR) AS longitude,
+  coalesce(l.ts, []) AS trust_scores,
+  CASE WHEN sig.facility_id IS NOT NULL THEN struct_pack({", ".join(f"{s} := sig.{s}" for s in _SIGNALS)}) END
+    AS gold_trust_signals
+FROM b LEFT JOIN l ON b.facility_id = l.facility_id LEFT JOIN sig ON b.facility_id = sig.facility_id"""

@@ -12,6 +12,8 @@ CASES = [
     (gaps.heatmap_points, gaps.HEATMAP_POINTS_SQL, False),
     (gaps.density_grid, gaps.DENSITY_GRID_SQL, False),
     (gaps.coverage_bands, gaps.COVERAGE_BANDS_SQL, False),
+    (gaps.state_gaps_by_capability, gaps.STATE_GAPS_BY_CAPABILITY_SQL, True),
+    (gaps.heatmap_points_by_capability, gaps.HEATMAP_POINTS_BY_CAPABILITY_SQL, False),
 ]
 
 

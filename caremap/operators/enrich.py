@@ -65,6 +65,16 @@ def _reduced_lookups(lookups: EnrichmentLookups) -> list[tuple[DataFrame, list[s
             (pc, ["pin"]), (cc, ["city_key"])]
 
 
+def lookup_row_counts(frames: list[DataFrame]) -> list[int]:
+    """Row counts of several frames in one Spark job (a union of one-row aggregates)."""
+    counted = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, df in enumerate(frames)]
+    union = counted[0]
+    for c in counted[1:]:
+        union = union.unionByName(c)
+    by_index = {r["i"]: r["n"] for r in union.collect()}
+    return [by_index[i] for i in range(len(frames))]
+
+
 def _resolve(joined: DataFrame, original_columns: list[str]) -> DataFrame:
     lat_sources = [F.col("own_lat"), F.col("wk_lat"), F.col("om_lat"), F.col("ov_lat"), F.col("gp_lat"), F.col("cc_lat")]
     lon_sources = [F.col("own_lon"), F.col("wk_lon"), F.col("om_lon"), F.col("ov_lon"), F.col("gp_lon"), F.col("cc_lon")]
@@ -104,7 +114,7 @@ def enrich_facilities(raw: DataFrame, lookups: EnrichmentLookups, broadcast_rows
     original = raw.columns
     prepared = prepare_registry(raw)
     reduced = _reduced_lookups(lookups)
-    sizes = [df.count() for df, _ in reduced]
+    sizes = lookup_row_counts([df for df, _ in reduced])
     small = [n <= broadcast_rows for n in sizes]
     if all(small):
         joined = prepared

@@ -160,6 +160,20 @@ def enrich_facilities(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_enrichment(spark, tables_dir, out_dir)[0]
 
 
+def model_repair(spark: SparkSession, tables_dir: str, complete, out_dir: str | None = None) -> DataFrame:
+    """Clean the registry and repair column-shifted rows with the completion function ``complete``.
+
+    Replies are stored once under the workspace before they are applied.
+    Returns the repaired cleaned registry (same rows and columns as the
+    text cleaning).
+    """
+    from caremap.operators.repair import repair_rows
+
+    out = _out(spark, out_dir, "repair")
+    return repair_rows(ops.clean_registry_text(read_table(spark, tables_dir, REGISTRY)), complete,
+                       f"{out}/model_replies")
+
+
 def cleaned_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning job's rows as a lazy DataFrame, for reports in the same plan."""
     return enrich.enrich_facilities(read_table(spark, tables_dir, REGISTRY), lookups(spark, tables_dir))

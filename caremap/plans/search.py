@@ -51,6 +51,24 @@ def referral_search(spark: SparkSession, tables_dir: str, state: str = "Maharash
     return ops.referral_search(read_table(spark, tables_dir, FACILITY_MART), state, capability, k)
 
 
+def nearby_referrals(spark: SparkSession, tables_dir: str, capability: str = "emergency", radius_km: float = 25.0,
+                     k: int = 10) -> DataFrame:
+    """Top credible facilities for ``capability`` within ``radius_km`` of every postcode.
+
+    Patients are placed at each gazetteer postcode's mean point, so the job
+    answers the referral question for every postcode of the country at once.
+    """
+    from pyspark.sql import functions as F
+
+    from caremap.operators.referrals import credible_facilities
+    from caremap.operators.referrals import nearby_referrals as rank
+    from caremap.plans.cleaning import gazetteer_rows
+
+    patients = (gazetteer_rows(spark, tables_dir).groupBy(F.col("pincode").alias("patient_id"))
+                .agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")))
+    return rank(patients, credible_facilities(read_table(spark, tables_dir, FACILITY_MART), capability), radius_km, k)
+
+
 def trust_signal_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic-light bands of each mart facility's trust signals."""
     return ops.trust_signal_bands(read_table(spark, tables_dir, FACILITY_MART))

@@ -37,3 +37,25 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite") -> DataF
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def copy_tables(spark: SparkSession, items: list[tuple[str, object, str, int | None]]) -> DataFrame:
+    """Copy many tables, each independently; one failure does not stop the rest.
+
+    ``items`` holds (name, source, target path, expected rows), where source is
+    a DataFrame or a function returning one.  Returns one report row per table
+    with the written count, whether it equals the expected count, and the
+    error text of a failed copy.
+    """
+    report = []
+    for name, source, target, expected in items:
+        try:
+            df = source() if callable(source) else source
+            written = write_table(df, target)
+            report.append((name, target, written, expected, None if expected is None else written == expected,
+                           "ok", None))
+        except Exception as exc:  # the error is reported for this table and the others go on
+            report.append((name, target, None, expected, None, "error", f"{type(exc).__name__}: {exc}"[:500]))
+    schema = ("table_name string, target string, rows bigint, expected bigint, matches boolean, status string, "
+              "error string")
+    return spark.createDataFrame(report, schema)

@@ -40,8 +40,13 @@ def read_changes(changes: DataFrame, since_version: int = 0, drop_preimages: boo
 
 
 def duplicate_keys(rows: DataFrame, key: str = "unique_id") -> DataFrame:
-    """Keys on two or more rows: row count, distinct full rows and the sorted distinct facility ids."""
-    whole = F.struct(*[F.col(c) for c in rows.columns])
+    """Keys on two or more rows: row count, distinct full rows and the sorted distinct facility ids.
+
+    Distinct rows are counted by a SHA-256 digest of the whole row rather than
+    the row itself, so the distinct aggregation shuffles 32 bytes per row
+    instead of its long text columns.
+    """
+    whole = F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns]), {"ignoreNullFields": "false"}), 256)
     per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("distinct_records"))
     ids = (rows.filter(F.col("facility_id").isNotNull()).select(key, "facility_id").distinct()
            .groupBy(key).agg(F.sort_array(F.collect_list("facility_id")).alias("facility_ids")))

@@ -102,7 +102,8 @@ def prepare_registry(raw: DataFrame) -> DataFrame:
     })
 
 
-def enrich_facilities(raw: DataFrame, lookups: EnrichmentLookups, broadcast_rows: int = 2_000_000) -> DataFrame:
+def enrich_facilities(raw: DataFrame, lookups: EnrichmentLookups, broadcast_rows: int = 2_000_000,
+                      row_bounds: list[int] | None = None) -> DataFrame:
     """Cleaned registry with backfilled points, city, state and district.
 
     Output: the registry's columns without its coordinates, then double
@@ -110,11 +111,15 @@ def enrich_facilities(raw: DataFrame, lookups: EnrichmentLookups, broadcast_rows
     (from the state before backfill) and ``coord_source``, the source of the
     latitude.  Latitude and longitude fall back independently; looked-up
     points are not re-checked against the box.
+
+    ``row_bounds`` gives proven upper bounds on the rows of the five reduced
+    lookups (entity names, map names, place names, postcodes, city keys);
+    without them the reduced lookups are counted in one job.
     """
     original = raw.columns
     prepared = prepare_registry(raw)
     reduced = _reduced_lookups(lookups)
-    sizes = lookup_row_counts([df for df, _ in reduced])
+    sizes = row_bounds if row_bounds is not None else lookup_row_counts([df for df, _ in reduced])
     small = [n <= broadcast_rows for n in sizes]
     if all(small):
         joined = prepared

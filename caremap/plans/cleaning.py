@@ -46,9 +46,15 @@ def entity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def postal_rows(spark: SparkSession, tables_dir: str, primary: DataFrame | None = None) -> DataFrame:
-    """Postal lookup; the service-built table is empty offline, so the gazetteer stands in."""
-    primary = primary if primary is not None else postal.empty_postal(spark)
-    return postal.postcodes_or_fallback(primary, gazetteer_rows(spark, tables_dir))
+    """Postal lookup: the service-built table when it has rows, else the gazetteer reshaped.
+
+    Without a service-built table (none is built offline) the fallback
+    applies directly, with no emptiness check to run.
+    """
+    fallback_source = gazetteer_rows(spark, tables_dir)
+    if primary is None:
+        return postal.gazetteer_as_postal(fallback_source)
+    return postal.postcodes_or_fallback(primary, fallback_source)
 
 
 def map_rows_with_fallback(spark: SparkSession, tables_dir: str, primary_available: bool = True) -> DataFrame:
@@ -174,9 +180,27 @@ def model_repair(spark: SparkSession, tables_dir: str, complete, out_dir: str |
                        f"{out}/model_replies")
 
 
+def lookup_row_bounds(spark: SparkSession, tables_dir: str) -> list[int]:
+    """Upper bounds on the rows of the five reduced lookups, from their source tables' row counts.
+
+    Parsing, filtering and reducing never add rows, so each reduced lookup has
+    at most as many rows as its sources (the postcode lookup at most the
+    gazetteer twice, once for itself and once as postal fallback).  Parquet
+    row counts come from file footers, so this reads no column data.
+    """
+    from caremap.operators.diagnostics import row_counts
+
+    names = [ENTITY_POINTS, MAP_ELEMENTS, PLACE_RECORDS, POSTCODE_LINES]
+    counts = {r["table_name"]: r["rows"] for r in
+              row_counts({n: read_table(spark, tables_dir, n) for n in names}).collect()}
+    return [counts[ENTITY_POINTS], counts[MAP_ELEMENTS] + counts[PLACE_RECORDS], counts[PLACE_RECORDS],
+            2 * counts[POSTCODE_LINES], counts[POSTCODE_LINES]]
+
+
 def cleaned_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning job's rows as a lazy DataFrame, for reports in the same plan."""
-    return enrich.enrich_facilities(read_table(spark, tables_dir, REGISTRY), lookups(spark, tables_dir))
+    return enrich.enrich_facilities(read_table(spark, tables_dir, REGISTRY), lookups(spark, tables_dir),
+                                    row_bounds=lookup_row_bounds(spark, tables_dir))
 
 
 def coord_source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremap.functions.trust import source_count, trust_weight
+from caremap.plans import sqltext as q
 from caremap.operators import cleaning as ops
 from caremap.operators import enrich
 from caremap.operators.lookups import city_centroids as _city_centroids
@@ -266,8 +267,7 @@ def trust_weight_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The same results written as plain SQL over the tables as views; they are
 # independent statements of each job, used to check it.
 
-_TEXT_COLS = ["name", "description", "address_city", "address_stateOrRegion", "address_country", "specialties",
-              "equipment", "procedure", "source_ids", "source_urls", "organization_type", "capability", "cluster_id"]
+_TEXT_COLS = q.TEXT_COLS
 _REGISTRY_COLS = ["facility_id", "unique_id", "name", "organization_type", "capability", "description", "cluster_id",
                   "source_urls", "specialties", "equipment", "procedure", "source_types", "source_ids",
                   "address_line1", "address_line2", "address_line3", "address_city", "address_stateOrRegion",
@@ -278,35 +278,13 @@ _REGISTRY_COLS = ["facility_id", "unique_id", "name", "organization_type", "capa
                   "websites"]
 
 
-def _clean_sql(c: str) -> str:
-    return f"nullif(trim(replace({c}, chr(0), ''), ' '), '')"
-
-
-def _num_sql(c: str) -> str:
-    return (rf"CASE WHEN regexp_matches(CAST({c} AS VARCHAR), '^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$') "
-            rf"THEN CAST(regexp_extract(CAST({c} AS VARCHAR), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') AS DOUBLE) END")
-
-
-def _initcap_sql(c: str) -> str:
-    return (f"CASE WHEN {c} IS NOT NULL THEN array_to_string(list_transform(string_split(lower({c}), ' '), "
-            f"lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ') END")
-
-
-_ALIASES_SQL = ", ".join(f"'{k}': '{v}'" for k, v in sorted(
-    __import__("caremap.functions.states", fromlist=["STATE_ALIASES"]).STATE_ALIASES.items()))
-
-
-def _canonical_sql(c: str) -> str:
-    return f"coalesce(map_extract_value(MAP {{{_ALIASES_SQL}}}, lower(trim({c}, ' '))), {_initcap_sql(c)})"
-
-
 def _cleaned_select() -> str:
     cols = []
     for c in _REGISTRY_COLS:
         if c in _TEXT_COLS:
-            cols.append(f"{_clean_sql(c)} AS {c}")
+            cols.append(f"{q.clean(c)} AS {c}")
         elif c == "source_types":
-            cols.append(f"coalesce({_clean_sql(c)}, '') AS source_types")
+            cols.append(f"coalesce({q.clean(c)}, '') AS source_types")
         else:
             cols.append(c)
     return ", ".join(cols)
@@ -318,7 +296,7 @@ VALIDATE_COORDINATES_SQL = f"""
 SELECT facility_id, unique_id, CAST(latitude AS VARCHAR) AS lat_text, CAST(longitude AS VARCHAR) AS lon_text,
   CASE WHEN ok THEN lat END AS latitude, CASE WHEN ok THEN lon END AS longitude
 FROM (SELECT *, coalesce(lat BETWEEN 6.0 AND 37.5 AND lon BETWEEN 68.0 AND 97.5, false) AS ok
-      FROM (SELECT *, {_num_sql('latitude')} AS lat, {_num_sql('longitude')} AS lon FROM facility_records))"""
+      FROM (SELECT *, {q.num('latitude')} AS lat, {q.num('longitude')} AS lon FROM facility_records))"""
 
 _PHONE = r"(\+91|\b0\d{9,10}\b|\b\d{3}[-.\s]\d{3}[-.\s]\d{4}\b)"
 _ADDR = r"(?i)\b(sector|road|street|nagar|colony|near|ward|block|gate|marg|chowk|bazar|plot|flat|floor)\b"
@@ -340,7 +318,7 @@ _KEYS = ("nullif(regexp_extract(address_city, '([0-9]{6})', 1), '') AS pin, lowe
 MATCH_KEYS_SQL = f"SELECT facility_id, unique_id, address_city, {_KEYS} FROM ({CLEAN_REGISTRY_TEXT_SQL})"
 
 CANONICAL_STATES_SQL = f"""
-SELECT facility_id, unique_id, address_stateOrRegion, {_canonical_sql('address_stateOrRegion')} AS state_canonical
+SELECT facility_id, unique_id, address_stateOrRegion, {q.canonical('address_stateOrRegion')} AS state_canonical
 FROM ({CLEAN_REGISTRY_TEXT_SQL})"""
 
 _SOURCE_COUNT = ("CASE WHEN source_types IS NULL OR trim(source_types, ' ') = '' THEN 1 "
@@ -369,10 +347,10 @@ WHERE tag <> ''"""
 GAZETTEER_SQL = f"""
 SELECT CASE WHEN length(f[2]) >= 6 THEN f[2] ELSE lpad(f[2], 6, '0') END AS pincode,
   nullif(f[3], '') AS place_name, nullif(f[4], '') AS state, nullif(f[6], '') AS district, nullif(f[8], '') AS taluka,
-  {_num_sql('f[10]')} AS latitude, {_num_sql('f[11]')} AS longitude,
+  {q.num('f[10]')} AS latitude, {q.num('f[11]')} AS longitude,
   CASE WHEN len(f) >= 12 AND regexp_matches(trim(f[12], ' '), '^[0-9]+$') THEN TRY_CAST(trim(f[12], ' ') AS INTEGER) END AS accuracy
 FROM (SELECT string_split(line, chr(9)) AS f FROM postcode_lines)
-WHERE len(f) >= 11 AND ({_num_sql('f[10]')}) IS NOT NULL AND ({_num_sql('f[11]')}) IS NOT NULL"""
+WHERE len(f) >= 11 AND ({q.num('f[10]')}) IS NOT NULL AND ({q.num('f[11]')}) IS NOT NULL"""
 
 PLACES_SQL = """
 SELECT id, names."primary" AS name, categories."primary" AS category_primary, bbox.xmin AS longitude,
@@ -399,9 +377,9 @@ WHERE element_type IN ('node', 'way')
   AND coalesce(latitude BETWEEN 6.0 AND 37.5 AND longitude BETWEEN 68.0 AND 97.5, false)"""
 
 ENTITIES_SQL = f"""
-SELECT regexp_extract(item, '[^/]*$') AS wikidata_id, item_label AS name, {_num_sql('lat')} AS latitude,
-  {_num_sql('lon')} AS longitude
-FROM entity_points WHERE ({_num_sql('lat')}) IS NOT NULL AND ({_num_sql('lon')}) IS NOT NULL"""
+SELECT regexp_extract(item, '[^/]*$') AS wikidata_id, item_label AS name, {q.num('lat')} AS latitude,
+  {q.num('lon')} AS longitude
+FROM entity_points WHERE ({q.num('lat')}) IS NOT NULL AND ({q.num('lon')}) IS NOT NULL"""
 
 POSTAL_SQL = f"""
 SELECT pincode, state, district, taluka AS block, CAST(NULL AS VARCHAR) AS circle, CAST(1 AS INTEGER) AS office_count,
@@ -459,9 +437,9 @@ _OUT_COLS = [c for c in _REGISTRY_COLS if c not in ("latitude", "longitude")]
 ENRICHED_REGISTRY_SQL = f"""
 WITH reg AS (
   SELECT *, {_KEYS}, CASE WHEN ok THEN lat END AS own_lat, CASE WHEN ok THEN lon END AS own_lon,
-    {_canonical_sql('address_stateOrRegion')} AS state_canonical
+    {q.canonical('address_stateOrRegion')} AS state_canonical
   FROM (SELECT *, coalesce(lat BETWEEN 6.0 AND 37.5 AND lon BETWEEN 68.0 AND 97.5, false) AS ok
-        FROM (SELECT {_cleaned_select()}, {_num_sql('latitude')} AS lat, {_num_sql('longitude')} AS lon
+        FROM (SELECT {_cleaned_select()}, {q.num('latitude')} AS lat, {q.num('longitude')} AS lon
               FROM facility_records))),
 wk AS ({WIKI_POINTS_SQL}), om AS ({MAP_POINTS_SQL}), ov AS ({PLACE_POINTS_SQL}),
 pc AS ({POSTCODE_ATTRIBUTES_SQL}), cc AS ({CITY_CENTROIDS_SQL}),
@@ -499,7 +477,7 @@ WITH b AS (
   SELECT count(*) AS total,
     count(*) FILTER (WHERE NOT coalesce(lat BETWEEN 6.0 AND 37.5 AND lon BETWEEN 68.0 AND 97.5, false)) AS invalid_point_rows,
     count(*) FILTER (WHERE lat IS NOT NULL AND NOT lat BETWEEN 6.0 AND 37.5) AS lat_out_of_range_rows
-  FROM (SELECT {_num_sql('latitude')} AS lat, {_num_sql('longitude')} AS lon FROM facility_records)),
+  FROM (SELECT {q.num('latitude')} AS lat, {q.num('longitude')} AS lon FROM facility_records)),
 a AS (
   SELECT count(*) FILTER (WHERE latitude IS NULL) AS null_latitude,
     count(*) FILTER (WHERE state_canonical IS NULL) AS null_state_canonical,

@@ -19,6 +19,30 @@ def read_gazetteer_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_gazetteer_zip(spark: SparkSession, path: str, member: str | None = None) -> DataFrame:
+    """Lines of zipped gazetteer exports (one or many archives), unzipped on executors.
+
+    Each archive's first ``.txt`` member (or ``member``) is decoded as UTF-8
+    and split into lines, in Arrow batches; archives are spread over tasks.
+    """
+    import io
+    import zipfile
+    from collections.abc import Iterator
+
+    import pandas as pd
+
+    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
+                    name = member or next(n for n in z.namelist() if n.lower().endswith(".txt"))
+                    text = z.read(name).decode("utf-8")
+                lines = [x for x in text.splitlines() if x != ""]
+                yield pd.DataFrame({"line": lines})
+
+    return spark.read.format("binaryFile").load(path).select("content").mapInPandas(unzip, "line string")
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     f = F.split(F.col("line"), "\t", -1)
     n = F.size(f)

@@ -63,3 +63,19 @@ def map_elements_or_fallback(primary: DataFrame | None, places: DataFrame, prima
     if primary_available and primary is not None:
         return primary
     return places_as_map_elements(places)
+
+
+def read_overpass_json(spark, path: str) -> DataFrame:
+    """Map elements from map API JSON payloads (``{"elements": [...]}``), one row per element.
+
+    Tags are read as a string map, so any tag set is kept; the columns match
+    the map-elements table, ready for ``read_map_elements``.
+    """
+    schema = ("elements array<struct<id:bigint,type:string,lat:double,lon:double,"
+              "center:struct<lat:double,lon:double>,tags:map<string,string>>>")
+    raw = spark.read.schema(schema).option("multiLine", True).json(path)
+    e = F.explode("elements").alias("e")
+    return raw.select(e).select(F.col("e.id").alias("element_id"), F.col("e.type").alias("element_type"),
+                                F.col("e.lat").alias("lat"), F.col("e.lon").alias("lon"),
+                                F.col("e.center").alias("center"),
+                                F.coalesce(F.col("e.tags"), F.create_map().cast("map<string,string>")).alias("tags"))

@@ -29,6 +29,23 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return written
 
 
+def save_as_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
+    """Write ``df`` to a catalog table ``[namespace.]table``, creating the namespace if needed.
+
+    ``overwrite`` replaces data and schema; ``append`` keeps the table's schema.
+    Returns the row count read back.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        namespace = name.rsplit(".", 1)[0]
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+    writer = df.write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("overwriteSchema", "true")
+    writer.saveAsTable(name)
+    return spark.table(name).count()
+
+
 def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` and return the stored table, cutting the lineage at ``path``."""
     write_table(df, path, mode)

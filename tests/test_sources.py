@@ -110,3 +110,52 @@ def test_postal_lookup_with_flaky_service(spark):
     gaz = spark.createDataFrame([("400053", "MH", "D", "T")], "pincode string, state string, district string, taluka string")
     assert postal.postcodes_or_fallback(empty, gaz).first().source_label == "geonames_fallback"
     assert F is not None
+
+
+def test_zipped_gazetteer(spark):
+    folder = tempfile.mkdtemp(prefix="caremap-zip-test-")
+    # Lines made up for the test.
+    with zipfile.ZipFile(os.path.join(folder, "IN.zip"), "w") as z:
+        z.writestr("readme.md", "not data")
+        z.writestr("IN.txt", "IN\t400053\tMumbai\tMH\t01\tD\t075\tT\t\t19.1\t72.8\t3\nIN\t1\t2\n")
+    lines = gazetteer.read_gazetteer_zip(spark, os.path.join(folder, "IN.zip"))
+    assert [r.pincode for r in gazetteer.parse_gazetteer(lines).collect()] == ["400053"]
+
+
+def test_overpass_json_and_selection(spark):
+    from caremap.sources import map_elements
+    folder = tempfile.mkdtemp(prefix="caremap-osm-test-")
+    # Elements made up for the test: a node, a way with a centre, a non-health node, one outside the box.
+    payload = {"elements": [
+        {"id": 1, "type": "node", "lat": 19.0, "lon": 72.8, "tags": {"amenity": "hospital", "name": "A"}},
+        {"id": 2, "type": "way", "center": {"lat": 28.6, "lon": 77.2}, "tags": {"healthcare": "clinic"}},
+        {"id": 3, "type": "node", "lat": 19.0, "lon": 72.8, "tags": {"amenity": "school"}},
+        {"id": 4, "type": "node", "lat": 51.5, "lon": 0.1, "tags": {"amenity": "clinic"}},
+        {"id": 1, "type": "node", "lat": 19.0, "lon": 72.8, "tags": {"amenity": "hospital", "name": "A"}}]}
+    with open(os.path.join(folder, "osm.json"), "w") as f:
+        json.dump(payload, f)
+    rows = map_elements.read_map_elements(map_elements.read_overpass_json(spark, os.path.join(folder, "osm.json")))
+    got = sorted((r.osm_id, r.osm_type, r.latitude, r.name) for r in rows.collect())
+    assert got == [("1", "node", 19.0, "A"), ("2", "way", 28.6, None)]
+
+
+def test_entity_bindings_json(spark):
+    from caremap.sources import entities
+    folder = tempfile.mkdtemp(prefix="caremap-sparql-test-")
+    # Bindings made up for the test.
+    doc = {"results": {"bindings": [
+        {"item": {"value": "http://kb.example/entity/Q1"}, "itemLabel": {"value": "City Hospital"},
+         "lat": {"value": "19.1"}, "lon": {"value": "72.9"}},
+        {"item": {"value": "http://kb.example/entity/Q2"}, "lat": {"value": "x"}, "lon": {"value": "72.9"}}]}}
+    with open(os.path.join(folder, "wd.json"), "w") as f:
+        json.dump(doc, f)
+    got = [tuple(r) for r in entities.read_entities(entities.read_entity_bindings_json(spark, folder)).collect()]
+    assert got == [("Q1", "City Hospital", 19.1, 72.9)]
+
+
+def test_load_table_adds_optional_columns(spark):
+    from caremap.tables import load_table
+    folder = tempfile.mkdtemp(prefix="caremap-load-test-")
+    spark.createDataFrame([(1, "a")], "facility_id bigint, Name string").write.parquet(os.path.join(folder, "t"))
+    df = load_table(spark, os.path.join(folder, "t"), ["facility_id", "name"], {"capacity": "string"})
+    assert df.columns == ["facility_id", "name", "capacity"] and tuple(df.first()) == (1, "a", None)

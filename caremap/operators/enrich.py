@@ -141,6 +141,19 @@ def coord_source_counts(silver: DataFrame) -> DataFrame:
             .orderBy(F.col("rows").desc(), F.col("coord_source")))
 
 
+def enrichment_by_state(silver: DataFrame) -> DataFrame:
+    """Per canonical state: cleaned rows, and how many got their latitude from each source.
+
+    One aggregate with a conditional count per source; rows without a
+    canonical state form their own group.  Shows where backfilling carries
+    the map and where points are still missing.
+    """
+    counts = [F.count_if(F.col("coord_source") == s).alias(f"from_{s}") for s in COORD_SOURCES]
+    return (silver.groupBy("state_canonical").agg(F.count(F.lit(1)).alias("rows"), *counts,
+                                                  F.count_if(F.col("coord_source") == "none").alias("without_point"))
+            .orderBy(F.col("rows").desc(), F.col("state_canonical").asc_nulls_first()))
+
+
 def enrichment_gaps(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Missing values after enrichment and invalid points before it, in one row.
 

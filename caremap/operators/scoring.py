@@ -245,3 +245,25 @@ def score_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("confidence_score", [0.25, 0.5, 0.75, 0.9], accuracy)
     return (scores.groupBy("capability").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
             .select("capability", "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])]))
+
+
+def capability_coverage_by_state(scores: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per canonical state and capability: distinct facilities by evidence rating.
+
+    Score rows join the cleaned registry's distinct (facility_id, state) pairs,
+    so repeated registry rows do not inflate the counts; ``credible`` counts
+    facilities with strong or partial evidence.
+    """
+    states = (silver.filter(F.col("facility_id").isNotNull() & F.col("state_canonical").isNotNull())
+              .select("facility_id", "state_canonical").distinct())
+    rated = scores.filter(F.col("facility_id").isNotNull()).select("facility_id", "capability", "confidence_rating")
+    j = rated.join(states, "facility_id", "inner")
+    fid, r = F.col("facility_id"), F.col("confidence_rating")
+    return (j.groupBy(F.col("state_canonical").alias("state"), "capability").agg(
+        F.count_distinct(fid).alias("facilities"),
+        F.count_distinct(F.when(r.isin("Strong Evidence", "Partial Evidence"), fid)).alias("credible"),
+        F.count_distinct(F.when(r == "Strong Evidence", fid)).alias("strong"),
+        F.count_distinct(F.when(r == "Partial Evidence", fid)).alias("partial"),
+        F.count_distinct(F.when(r == "Weak Evidence", fid)).alias("weak"),
+        F.count_distinct(F.when(r == "No Evidence", fid)).alias("no_evidence"))
+        .orderBy("state", "capability"))

@@ -209,6 +209,11 @@ def coord_source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.coord_source_counts(cleaned_registry(spark, tables_dir))
 
 
+def enrichment_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows per canonical state by latitude source."""
+    return enrich.enrichment_by_state(cleaned_registry(spark, tables_dir))
+
+
 def enrichment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values after enrichment and invalid points before it."""
     return enrich.enrichment_gaps(read_table(spark, tables_dir, REGISTRY), cleaned_registry(spark, tables_dir))
@@ -490,3 +495,10 @@ SELECT total, invalid_point_rows, lat_out_of_range_rows,
   null_city, CASE WHEN total > 0 THEN round(null_city * 100.0 / total, 2) END AS pct_city,
   null_district, CASE WHEN total > 0 THEN round(null_district * 100.0 / total, 2) END AS pct_district
 FROM b, a"""
+
+ENRICHMENT_BY_STATE_SQL = f"""
+SELECT state_canonical, count(*) AS rows,
+  {", ".join(f"count(*) FILTER (WHERE coord_source = '{c}') AS from_{c}" for c in
+             ["original", "wikidata", "osm", "overture", "geonames_pin", "geonames_city"])},
+  count(*) FILTER (WHERE coord_source = 'none') AS without_point
+FROM ({ENRICHED_REGISTRY_SQL}) GROUP BY state_canonical ORDER BY rows DESC, state_canonical NULLS FIRST"""

@@ -68,6 +68,12 @@ def capability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.capability_summary(scores(spark, tables_dir), silver)
 
 
+def capability_coverage_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct facilities per state and capability by evidence rating."""
+    silver = registry_without_lookups(read_table(spark, tables_dir, REGISTRY))
+    return ops.capability_coverage_by_state(scores(spark, tables_dir), silver)
+
+
 def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of confidence per capability."""
     return ops.score_quantiles(scores(spark, tables_dir))
@@ -206,3 +212,16 @@ SELECT capability, count(DISTINCT facility_id) AS facility_count,
   {q.ratio("sum(CAST(round(confidence_score * 100) AS HUGEINT))", "100 * count(*)", 2)} AS avg_trust_weight,
   count(DISTINCT state_canonical) AS state_count
 FROM j GROUP BY capability ORDER BY facility_count DESC, capability"""
+
+CAPABILITY_COVERAGE_BY_STATE_SQL = f"""
+WITH st AS (SELECT DISTINCT facility_id, state_canonical FROM ({_LIGHT_SQL})
+            WHERE facility_id IS NOT NULL AND state_canonical IS NOT NULL),
+j AS (SELECT s.facility_id, s.capability, s.confidence_rating, st.state_canonical
+      FROM ({SCORES_SQL}) s JOIN st ON s.facility_id = st.facility_id)
+SELECT state_canonical AS state, capability, count(DISTINCT facility_id) AS facilities,
+  count(DISTINCT facility_id) FILTER (WHERE confidence_rating IN ('Strong Evidence', 'Partial Evidence')) AS credible,
+  count(DISTINCT facility_id) FILTER (WHERE confidence_rating = 'Strong Evidence') AS strong,
+  count(DISTINCT facility_id) FILTER (WHERE confidence_rating = 'Partial Evidence') AS partial,
+  count(DISTINCT facility_id) FILTER (WHERE confidence_rating = 'Weak Evidence') AS weak,
+  count(DISTINCT facility_id) FILTER (WHERE confidence_rating = 'No Evidence') AS no_evidence
+FROM j GROUP BY 1, 2 ORDER BY state, capability"""

@@ -23,6 +23,7 @@ CASES = [
     (cleaning.cleaned_registry, cleaning.ENRICHED_REGISTRY_SQL, False),
     (cleaning.coord_source_counts, cleaning.COORD_SOURCE_COUNTS_SQL, True),
     (cleaning.enrichment_gaps, cleaning.ENRICHMENT_GAPS_SQL, True),
+    (cleaning.enrichment_by_state, cleaning.ENRICHMENT_BY_STATE_SQL, True),
 ]
 
 

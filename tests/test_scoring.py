@@ -11,6 +11,7 @@ CASES = [
     (scoring.score_distribution, scoring.SCORE_DISTRIBUTION_SQL, True),
     (scoring.top_scores, scoring.TOP_SCORES_SQL, True),
     (scoring.capability_summary, scoring.CAPABILITY_SUMMARY_SQL, True),
+    (scoring.capability_coverage_by_state, scoring.CAPABILITY_COVERAGE_BY_STATE_SQL, True),
 ]
 
 

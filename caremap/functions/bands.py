@@ -21,10 +21,15 @@ def coverage_band(pct: str | Column) -> Column:
     return F.when(col(pct).isNull(), F.lit(None).cast("string")).when(p >= 75, "green").when(p >= 50, "amber").otherwise("red")
 
 
+def percent_band(pct: str | Column) -> Column:
+    """A 0-100 score (such as a referral score): >= 70 green, >= 40 amber, else red; NULL stays NULL."""
+    p = col(pct)
+    return F.when(p.isNull(), F.lit(None).cast("string")).when(p >= 70, "green").when(p >= 40, "amber").otherwise("red")
+
+
 def signal_band(score_0_10: str | Column) -> Column:
-    """A 0-10 signal as a percentage: >= 70 green, >= 40 amber, else red; NULL stays NULL."""
-    pct = col(score_0_10) * 10
-    return F.when(pct.isNull(), F.lit(None).cast("string")).when(pct >= 70, "green").when(pct >= 40, "amber").otherwise("red")
+    """A 0-10 signal taken as a percentage (x 10), banded as ``percent_band``."""
+    return percent_band(col(score_0_10) * 10)
 
 
 def heavy_band(heavy_score: str | Column) -> Column:

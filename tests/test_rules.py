@@ -127,3 +127,25 @@ def test_near_duplicates_on_tables_equal_brute_force(spark, small_dir):
     nodes = sorted(tuple(r) for r in checks.near_duplicate_nodes(raw).collect())
     got = sorted(tuple(r) for r in checks.near_duplicate_facilities(raw, 2).collect())
     assert got == _brute_clusters(nodes, 2)
+
+
+def test_flagged_rows_never_exceed_total_issues(spark, odd_dir):
+    from caremap.operators import audit
+    from caremap.tables import REGISTRY, read_table
+    raw = read_table(spark, odd_dir, REGISTRY)
+    flagged = audit.flagged_count(raw).first()[0]
+    counts = audit.issue_counts(raw).first()
+    bands = {r.band: r.rows for r in audit.review_band_counts(raw).collect()}
+    assert flagged <= counts.total_issue_count
+    assert bands.get("red", 0) + bands.get("amber", 0) == flagged
+    assert sum(bands.values()) == raw.count()
+
+
+def test_bands(spark):
+    from caremap.functions import bands
+    df = spark.createDataFrame([(101.0, 80.0, 7.0, 70.0, 4), (51.0, -5.0, 3.9, 39.9, 2), (None, None, None, None, 0)],
+                               "gap double, cov double, sig double, pct double, heavy int")
+    got = [tuple(r) for r in df.select(bands.gap_band("gap"), bands.coverage_band("cov"), bands.signal_band("sig"),
+                                       bands.percent_band("pct"), bands.heavy_band("heavy")).collect()]
+    assert got == [("severe", "green", "green", "green", "red"), ("high", "red", "red", "red", "amber"),
+                   ("no data", None, None, None, "green")]

@@ -91,3 +91,22 @@ def test_replaying_a_batch_changes_nothing(spark, small_dir):
     run(changes, 0)
     run(changes.filter(F.col("_commit_version") > 200), 1)
     assert sorted(tuple(r) for r in published_copy(spark, root).collect()) == first
+
+
+def test_continuous_mode_keeps_running_and_catches_up(spark, small_dir):
+    from caremap.streaming.sync import published_copy
+    changes = read_table(spark, small_dir, REGISTRY_CHANGES)
+    expected = sorted(tuple(r) for r in ops.apply_changes(changes, on_tie="greatest").collect())
+    work = tempfile.mkdtemp(prefix="caremap-continuous-test-")
+    landing, root = os.path.join(work, "landing"), os.path.join(work, "sync")
+    os.makedirs(landing)
+    query = sync_table(spark, landing, changes.schema, root, ["unique_id"], "continuous",
+                       base_events=changes.filter(F.col("_commit_version") == 0), processing_time="1 second",
+                       on_tie="greatest")
+    try:
+        _split_files(spark, changes, landing, 3)
+        query.processAllAvailable()
+        assert query.isActive
+        assert sorted(tuple(r) for r in published_copy(spark, root).collect()) == expected
+    finally:
+        query.stop()

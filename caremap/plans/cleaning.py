@@ -31,18 +31,22 @@ log = logging.getLogger("caremap")
 # ----------------------------------------------------------------------------- lookups
 
 def gazetteer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed gazetteer places parsed from the postcode lines (not written)."""
     return gazetteer.parse_gazetteer(read_table(spark, tables_dir, POSTCODE_LINES))
 
 
 def places_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health places inside the box, flattened (not written)."""
     return places.read_places(read_table(spark, tables_dir, PLACE_RECORDS))
 
 
 def map_element_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health map elements inside the box with their tags (not written)."""
     return map_elements.read_map_elements(read_table(spark, tables_dir, MAP_ELEMENTS))
 
 
 def entity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity ids, labels and numeric points (not written)."""
     return entities.read_entities(read_table(spark, tables_dir, ENTITY_POINTS))
 
 
@@ -59,6 +63,7 @@ def postal_rows(spark: SparkSession, tables_dir: str, primary: DataFrame | None
 
 
 def map_rows_with_fallback(spark: SparkSession, tables_dir: str, primary_available: bool = True) -> DataFrame:
+    """Map elements, or the places reshaped when the map download is unavailable (not written)."""
     primary = map_element_rows(spark, tables_dir) if primary_available else None
     return map_elements.map_elements_or_fallback(primary, places_rows(spark, tables_dir), primary_available)
 

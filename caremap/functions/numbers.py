@@ -34,23 +34,3 @@ def zero_if_missing(c: Column) -> Column:
 def saturate(x: Column, cap: float) -> Column:
     """``min(x / cap, 1)`` with no lower clamp."""
     return F.least(x / F.lit(float(cap)), F.lit(1.0))
-
-
-def round_half_up(c: Column, places: int) -> Column:
-    """Round a double half up at ``places`` decimals, returning a double."""
-    return F.round(c, places).cast("double")
-
-
-def exact_mean(c: str | Column, scale: int = 6) -> Column:
-    """Mean of a double column computed exactly in decimal arithmetic.
-
-    Inputs with at most ``scale`` decimals (survey percentages, trust weights)
-    are summed without floating-point error, so rounding the mean is exact and
-    independent of partitioning and summation order.
-    """
-    return F.avg(col(c).cast(f"decimal(24,{scale})"))
-
-
-def decimal_round(c: Column, places: int) -> Column:
-    """Round a decimal half up and return it as a double."""
-    return F.round(c, places).cast("double")

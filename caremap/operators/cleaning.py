@@ -31,12 +31,6 @@ def resolve_column(df: DataFrame, name: str) -> str | None:
     return None
 
 
-def with_columns_like(df: DataFrame, required: dict[str, str]) -> DataFrame:
-    """Add each absent column as a typed NULL so later rules can read it."""
-    missing = {n: F.lit(None).cast(t) for n, t in required.items() if resolve_column(df, n) is None}
-    return df.withColumns(missing) if missing else df
-
-
 def clean_registry_text(df: DataFrame, text_columns: list[str] = TEXT_COLUMNS) -> DataFrame:
     """Strip NUL, trim spaces and turn ``''`` into NULL in the text columns.
 

@@ -10,7 +10,6 @@ batches, and concurrency is bounded by the number of partitions.
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Iterator
 
@@ -100,8 +99,3 @@ def repair_rows(cleaned: DataFrame, complete: Callable[[str], str] | None, reply
         replies = cleaned.sparkSession.read.parquet(reply_path)
     fixed = apply_corrections(keyed, parse_corrections(replies, columns), columns)
     return fixed.drop("row_key")
-
-
-def reply_text(corrections: dict) -> str:
-    """A reply in the expected format, for completion functions that build one."""
-    return json.dumps({"column_corrections": corrections})

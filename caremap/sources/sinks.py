@@ -52,10 +52,6 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite") -> DataF
     return df.sparkSession.read.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def copy_tables(spark: SparkSession, items: list[tuple[str, object, str, int | None]]) -> DataFrame:
     """Copy many tables, each independently; one failure does not stop the rest.
 

@@ -159,3 +159,16 @@ def test_load_table_adds_optional_columns(spark):
     spark.createDataFrame([(1, "a")], "facility_id bigint, Name string").write.parquet(os.path.join(folder, "t"))
     df = load_table(spark, os.path.join(folder, "t"), ["facility_id", "name"], {"capacity": "string"})
     assert df.columns == ["facility_id", "name", "capacity"] and tuple(df.first()) == (1, "a", None)
+
+
+def test_plain_gazetteer_text_and_catalog_sink(spark):
+    from caremap.sources.sinks import save_as_table
+    folder = tempfile.mkdtemp(prefix="caremap-text-test-")
+    # Lines made up for the test.
+    with open(os.path.join(folder, "IN.txt"), "w") as f:
+        f.write("IN\t400053\tMumbai\tMH\t01\tD\t075\tT\t\t19.1\t72.8\t3\nIN\t110001\tDelhi\tDL\t07\tD\t001\tT\t\t28.6\t77.2\n")
+    parsed = gazetteer.parse_gazetteer(gazetteer.read_gazetteer_text(spark, os.path.join(folder, "IN.txt")))
+    assert save_as_table(parsed, "caremap_test_lookups.gazetteer") == 2
+    assert save_as_table(parsed.limit(1), "caremap_test_lookups.gazetteer", mode="append") == 3
+    assert sorted(r.pincode for r in spark.table("caremap_test_lookups.gazetteer").collect()) == ["110001", "400053",
+                                                                                                    "400053"]

@@ -81,11 +81,16 @@ def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def ingest_gazetteer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the gazetteer lines, count skipped ones and write the gazetteer table."""
+    """Parse the gazetteer lines, write the gazetteer table and count the skipped lines.
+
+    Skipped lines are the input's row count (from file footers) minus the
+    written row count (read back anyway), so counting costs no extra scan.
+    """
     lines = read_table(spark, tables_dir, POSTCODE_LINES)
-    skipped = gazetteer.count_skipped_lines(lines).first()["skipped_lines"]
-    log.info("gazetteer: skipped %d malformed lines", skipped)
-    return write_and_reload(gazetteer.parse_gazetteer(lines), f"{_out(spark, out_dir, 'lookups')}/gazetteer")
+    path = f"{_out(spark, out_dir, 'lookups')}/gazetteer"
+    written = write_table(gazetteer.parse_gazetteer(lines), path)
+    log.info("gazetteer: skipped %d malformed lines", lines.count() - written)
+    return spark.read.parquet(path)
 
 
 def ingest_places(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,11 +104,12 @@ def ingest_map_elements(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def ingest_entities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten entity bindings, count dropped rows and write the entity table."""
+    """Flatten entity bindings, write the entity table and count the dropped rows."""
     points = read_table(spark, tables_dir, ENTITY_POINTS)
-    dropped = entities.count_dropped_entities(points).first()["dropped_rows"]
-    log.info("entities: dropped %d rows without a numeric point", dropped)
-    return write_and_reload(entities.read_entities(points), f"{_out(spark, out_dir, 'lookups')}/entities")
+    path = f"{_out(spark, out_dir, 'lookups')}/entities"
+    written = write_table(entities.read_entities(points), path)
+    log.info("entities: dropped %d rows without a numeric point", points.count() - written)
+    return spark.read.parquet(path)
 
 
 def postal_with_fallback(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

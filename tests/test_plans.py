@@ -58,3 +58,13 @@ def test_place_box_filters_reach_the_scan(spark, small_dir):
 def test_supply_scan_reads_only_needed_columns(spark, small_dir):
     plan = _explain(gaps.state_gaps(spark, small_dir))
     assert "ReadSchema: struct<source_types:string,address_stateOrRegion:string>" in plan
+
+
+def test_cleaning_job_keeps_rows_and_uses_every_source(spark, mid_dir):
+    import tempfile
+
+    silver, written = cleaning.run_enrichment(spark, mid_dir, tempfile.mkdtemp(prefix="caremap-enrich-test-"))
+    assert written == read_table(spark, mid_dir, REGISTRY).count() == silver.count()
+    counts = {r.coord_source: r.rows for r in enrich.coord_source_counts(silver).collect()}
+    assert set(counts) == {"original", "wikidata", "osm", "overture", "geonames_pin", "geonames_city", "none"}
+    assert sum(counts.values()) == written

@@ -165,7 +165,10 @@ def run_enrichment(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         except Exception as exc:
             raise RuntimeError(f"lookup {name} is missing under {out}") from exc
     raw = read_table(spark, tables_dir, REGISTRY)
-    silver = enrich.enrich_facilities(raw, enrich.EnrichmentLookups(**stored))
+    # The stored lookups' row counts come from file footers and bound their reductions.
+    n = {name: df.count() for name, df in stored.items()}
+    bounds = [n["entities"], n["map_elements"], n["places"], n["gazetteer"] + n["postal"], n["gazetteer"]]
+    silver = enrich.enrich_facilities(raw, enrich.EnrichmentLookups(**stored), row_bounds=bounds)
     written = write_table(silver, f"{out}/facilities_silver")
     expected = raw.count()
     if written != expected:

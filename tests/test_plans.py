@@ -68,3 +68,11 @@ def test_cleaning_job_keeps_rows_and_uses_every_source(spark, mid_dir):
     counts = {r.coord_source: r.rows for r in enrich.coord_source_counts(silver).collect()}
     assert set(counts) == {"original", "wikidata", "osm", "overture", "geonames_pin", "geonames_city", "none"}
     assert sum(counts.values()) == written
+
+
+def test_lookup_bounds_cover_reduced_lookups(spark, odd_dir, mid_dir):
+    for tables_dir in (odd_dir, mid_dir):
+        bounds = cleaning.lookup_row_bounds(spark, tables_dir)
+        reduced = enrich._reduced_lookups(cleaning.lookups(spark, tables_dir))
+        actual = enrich.lookup_row_counts([df for df, _ in reduced])
+        assert all(b >= a for b, a in zip(bounds, actual)), (bounds, actual)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caremap.operators import search as ops
 from caremap.operators.enrich import registry_without_lookups
 from caremap.plans import sqltext as q
-from caremap.plans.cleaning import ENRICHED_REGISTRY_SQL, cleaned_registry
+from caremap.plans.cleaning import ENRICHED_REGISTRY_SQL, GAZETTEER_SQL, cleaned_registry
 from caremap.plans.scoring import _LIGHT_SQL, SCORES_SQL, scores
 from caremap.tables import FACILITY_MART, REGISTRY, SURVEY, read_table
 
@@ -198,3 +198,27 @@ SELECT b.facility_id, {", ".join("b." + c for c in _DETAIL_FIELDS[:10])}, b.addr
   CASE WHEN sig.facility_id IS NOT NULL THEN struct_pack({", ".join(f"{s} := sig.{s}" for s in _SIGNALS)}) END
     AS gold_trust_signals
 FROM b LEFT JOIN l ON b.facility_id = l.facility_id LEFT JOIN sig ON b.facility_id = sig.facility_id"""
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
+    return f"(12742.0 * asin(least(sqrt({a}), 1.0)))"
+
+
+NEARBY_REFERRALS_SQL = f"""
+WITH p AS (SELECT pincode AS patient_id, avg(latitude) AS p_lat, avg(longitude) AS p_lon
+           FROM ({GAZETTEER_SQL}) GROUP BY pincode),
+f AS (SELECT facility_id, facility_name AS name, city, state, latitude, longitude, emergency_score AS cap_score,
+             emergency_level AS cap_level, overall_trust_score
+      FROM facility_gold WHERE emergency_level IN ('Strong Evidence', 'Partial Evidence')
+        AND latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (SELECT p.patient_id, f.*, {_haversine_sql('p.p_lat', 'p.p_lon', 'f.latitude', 'f.longitude')} AS distance_km
+      FROM p, f WHERE p.p_lat IS NOT NULL AND p.p_lon IS NOT NULL),
+s AS (SELECT *, 0.6 * (1 - distance_km / 25.0) + (1 - 0.6) * coalesce(overall_trust_score, 0.0) / 10 AS score
+      FROM d WHERE distance_km <= 25.0),
+r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY score DESC, distance_km, facility_id) AS rank FROM s)
+SELECT patient_id, rank, facility_id, name, city, state, latitude, longitude,
+  {q.spark_round('distance_km', 3)} AS distance_km, {q.spark_round('cap_score', 2)} AS cap_score, cap_level,
+  {q.spark_round('overall_trust_score', 2)} AS overall_trust_score, {q.spark_round('score', 4)} AS score
+FROM r WHERE rank <= 10"""

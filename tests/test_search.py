@@ -14,6 +14,7 @@ CASES = [
     (search.capability_trust, search.CAPABILITY_TRUST_SQL, False),
     (search.trust_signals, search.TRUST_SIGNALS_SQL, False),
     (search.facility_detail, search.FACILITY_DETAIL_SQL, False),
+    (search.nearby_referrals, search.NEARBY_REFERRALS_SQL, False),
 ]
 
 

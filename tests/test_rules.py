@@ -149,3 +149,11 @@ def test_bands(spark):
                                        bands.percent_band("pct"), bands.heavy_band("heavy")).collect()]
     assert got == [("severe", "green", "green", "green", "red"), ("high", "red", "red", "red", "amber"),
                    ("no data", None, None, None, "green")]
+
+
+def test_long_chain_of_near_names_forms_one_cluster(spark):
+    # A chain of 130 made-up names, each one edit from the next, so the component is far wider than a few rounds.
+    names = ["a" * i for i in range(1, 131)]
+    raw = spark.createDataFrame([(n, "400053") for n in names], "name string, address_zipOrPostcode string")
+    got = checks.near_duplicate_facilities(raw, 1).collect()
+    assert len(got) == 130 and {r.cluster_name for r in got} == {"a"} and {r.cluster_size for r in got} == {130}

@@ -85,9 +85,6 @@ def _workbook_lines(spark: SparkSession, path: str) -> DataFrame:
         parse, "_pos long, cells array<string>")
 
 
-MAX_COLUMNS = 512
-
-
 def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """CSV lines as cell arrays.
 
@@ -95,7 +92,7 @@ def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
     an upper bound), so lines longer than the first one are kept whole.
     """
     widest = spark.read.text(path).agg(F.max(F.size(F.split("value", ",", -1)))).first()[0] or 1
-    schema = ", ".join(f"_c{i} string" for i in range(min(widest, MAX_COLUMNS)))
+    schema = ", ".join(f"_c{i} string" for i in range(widest))
     raw = spark.read.schema(schema).option("header", False).option("multiLine", True).csv(path)
     return raw.select(F.monotonically_increasing_id().alias("_pos"),
                       F.array(*[F.col(c) for c in raw.columns]).alias("cells"))

@@ -36,7 +36,7 @@ def test_results_do_not_depend_on_partitioning(spark, mid_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         three = _sorted(gaps.state_gaps(spark, mid_dir))
         spark.conf.set("spark.sql.shuffle.partitions", "17")
-        seventeen = _sorted(gaps.state_gaps(spark, mid_dir.replace("sf0.01", "sf0.01")))
+        seventeen = _sorted(gaps.state_gaps(spark, mid_dir))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert base == three == seventeen

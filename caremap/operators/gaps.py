@@ -52,6 +52,7 @@ def state_supply(silver: DataFrame) -> DataFrame:
     return rows.groupBy(state_key("state_canonical").alias("key"), F.col("state_canonical").alias("supply_state")).agg(
         F.count(F.lit(1)).alias("facility_count"),
         F.avg(trust_weight_decimal("source_types")).alias("mean_weight"),
+        F.sum(trust_weight_decimal("source_types")).alias("weight_sum"),
         F.count_distinct("source_types").alias("source_type_variants"))
 
 
@@ -92,7 +93,8 @@ def state_gaps(silver: DataFrame, survey: DataFrame) -> DataFrame:
     supply = state_supply(silver)
     demand = state_demand(survey)
     joined = demand.join(supply, "key", "full_outer")
-    supply_dec = F.coalesce(F.col("facility_count") * F.col("mean_weight") / F.lit(10), F.lit(0))
+    # count x mean weight is the exact sum of the weights, so supply is taken from the sum.
+    supply_dec = F.coalesce(F.col("weight_sum") / F.lit(10), F.lit(0))
     gap = F.coalesce(F.col("demand_index"), F.lit(50.0)).cast("decimal(10,1)") / F.greatest(supply_dec, F.lit(Decimal("0.1")))
     zero = F.lit(0).cast("bigint")
     out = joined.select(
@@ -107,6 +109,45 @@ def state_gaps(silver: DataFrame, survey: DataFrame) -> DataFrame:
     return out.orderBy(F.col("gap_score").desc_nulls_last(), F.col("state").asc_nulls_first())
 
 
+def state_capability_gaps(silver: DataFrame, scores: DataFrame, survey: DataFrame) -> DataFrame:
+    """Need against credible supply per state and capability.
+
+    Credible supply counts cleaned rows whose facility has a strong or
+    partial evidence score for the capability; a facility id with m such
+    score rows weighs each of its cleaned rows m times, as a join would, but
+    the score rows are first reduced to (id, capability, m) so no row product
+    is built.  Supply, gap and confidence follow ``state_gaps`` per
+    capability; states without credible supply for a capability have no row.
+    """
+    credible = (scores.filter(F.col("facility_id").isNotNull()
+                              & F.col("confidence_rating").isin("Strong Evidence", "Partial Evidence"))
+                .groupBy("facility_id", "capability").agg(F.count(F.lit(1)).alias("m")))
+    rows = (silver.filter(F.col("facility_id").isNotNull() & F.col("state_canonical").isNotNull()
+                          & (F.col("state_canonical") != ""))
+            .select("facility_id", "state_canonical", "source_types")
+            .join(credible, "facility_id", "inner"))
+    m = F.col("m")
+    supply = rows.groupBy(state_key("state_canonical").alias("key"), F.col("state_canonical").alias("supply_state"),
+                          "capability").agg(
+        F.sum(m).alias("facility_count"),
+        # A narrow decimal keeps the later division by 10 exact (a 38-digit sum would lose scale).
+        F.sum((trust_weight_decimal("source_types") * m).cast("decimal(18,6)")).alias("weight_sum"),
+        F.count_distinct("source_types").alias("source_type_variants"))
+    demand = state_demand(survey)
+    joined = supply.join(demand, "key", "left").withColumn(
+        "mean_weight", F.col("weight_sum") / F.col("facility_count"))
+    supply_dec = F.col("weight_sum") / F.lit(10)
+    gap = F.coalesce(F.col("demand_index"), F.lit(50.0)).cast("decimal(10,1)") / F.greatest(
+        supply_dec, F.lit(Decimal("0.1")))
+    return joined.select(
+        F.coalesce("demand_state", "supply_state").alias("state"), "capability", "facility_count",
+        F.round(F.col("mean_weight"), 3).cast("double").alias("avg_trust_weight"), "source_type_variants",
+        "demand_index", F.round(supply_dec, 2).cast("double").alias("supply_score"),
+        F.round(gap, 2).cast("double").alias("gap_score"),
+        confidence_label(F.col("source_type_variants")).alias("confidence")
+    ).orderBy(F.col("capability"), F.col("gap_score").desc_nulls_last(), F.col("state").asc_nulls_first())
+
+
 def high_confidence(gaps: DataFrame) -> DataFrame:
     return gaps.filter(F.col("confidence") == "high").orderBy(
         F.col("gap_score").desc_nulls_last(), F.col("state").asc_nulls_first())

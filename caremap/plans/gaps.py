@@ -32,6 +32,12 @@ def state_gaps_by_capability(spark: SparkSession, tables_dir: str, capability: s
     return ops.state_gaps(rows, read_table(spark, tables_dir, SURVEY))
 
 
+def state_capability_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Need against credible supply per state and capability."""
+    return ops.state_capability_gaps(_supply_rows(spark, tables_dir), scores(spark, tables_dir),
+                                     read_table(spark, tables_dir, SURVEY))
+
+
 def high_confidence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State gap rows with high confidence."""
     return ops.high_confidence(state_gaps(spark, tables_dir))
@@ -123,7 +129,7 @@ demand AS (
 demand2 AS (SELECT key, demand_state, district_count, {_OUT} FROM (SELECT *, {_M} FROM demand)),
 j AS (SELECT coalesce(d.demand_state, s.supply_state) AS state, s.facility_count, s.mw, s.source_type_variants,
         d.demand_index, d.district_count, {", ".join(f"d.{o}" for _, o in _COV)},
-        coalesce(s.facility_count * s.mw, 0) AS sup
+        coalesce(s.w * 10000, 0) AS sup
       FROM demand2 d FULL OUTER JOIN supply2 s ON d.key = s.key)
 SELECT state, coalesce(facility_count, 0) AS facility_count,
   coalesce({q.ratio('mw', _E10, 3)}, 0.0) AS avg_trust_weight,
@@ -218,3 +224,26 @@ SELECT r.* FROM ({SUPPLY_ROWS_SQL}) r JOIN ({SCORES_SQL}) s
 HEATMAP_POINTS_BY_CAPABILITY_SQL = f"""
 SELECT h.* FROM ({HEATMAP_POINTS_SQL}) h JOIN ({SCORES_SQL}) s
   ON h.facility_id = s.facility_id AND s.capability = '{DEFAULT_CAPABILITY}'"""
+
+STATE_CAPABILITY_GAPS_SQL = f"""
+WITH cred AS (SELECT facility_id, capability, count(*) AS m FROM ({SCORES_SQL})
+              WHERE facility_id IS NOT NULL AND confidence_rating IN ('Strong Evidence', 'Partial Evidence')
+              GROUP BY 1, 2),
+r AS (SELECT s.facility_id, s.source_types, s.state_canonical, c.capability, c.m
+      FROM ({SUPPLY_ROWS_SQL}) s JOIN cred c ON s.facility_id = c.facility_id
+      WHERE s.state_canonical IS NOT NULL AND s.state_canonical <> ''),
+supply AS (
+  SELECT {q.key('state_canonical')} AS key, state_canonical AS supply_state, capability, sum(m) AS facility_count,
+    sum(CAST({q.WEIGHT_MICROS} AS HUGEINT) * m) AS w, count(DISTINCT source_types) AS source_type_variants
+  FROM r GROUP BY 1, 2, 3),
+supply2 AS (SELECT *, {q.div_half_up('w * 10000', 'facility_count')} AS mw FROM supply),
+demand AS (
+  SELECT {q.key('state_ut')} AS key, state_ut AS demand_state, {_demand_sums()} FROM district_indicators GROUP BY 1, 2),
+demand2 AS (SELECT key, demand_state, demand_index FROM (SELECT key, demand_state, {_OUT} FROM (SELECT *, {_M} FROM demand)))
+SELECT coalesce(d.demand_state, s.supply_state) AS state, s.capability, s.facility_count,
+  {q.ratio('s.mw', _E10, 3)} AS avg_trust_weight, s.source_type_variants, d.demand_index,
+  {q.ratio('s.w * 10000', f'10 * {_E10}', 2)} AS supply_score,
+  {q.ratio(f'CAST(round(coalesce(d.demand_index, 50.0) * 10) AS HUGEINT) * {_E10}', f'greatest(s.w * 10000, {_E10})', 2)} AS gap_score,
+  CASE WHEN s.source_type_variants >= 3 THEN 'high' WHEN s.source_type_variants >= 1 THEN 'medium' ELSE 'low' END AS confidence
+FROM supply2 s LEFT JOIN demand2 d ON s.key = d.key
+ORDER BY s.capability, gap_score DESC NULLS LAST, state NULLS FIRST"""

@@ -14,6 +14,7 @@ CASES = [
     (gaps.coverage_bands, gaps.COVERAGE_BANDS_SQL, False),
     (gaps.state_gaps_by_capability, gaps.STATE_GAPS_BY_CAPABILITY_SQL, True),
     (gaps.heatmap_points_by_capability, gaps.HEATMAP_POINTS_BY_CAPABILITY_SQL, False),
+    (gaps.state_capability_gaps, gaps.STATE_CAPABILITY_GAPS_SQL, True),
 ]
 
 

@@ -257,7 +257,8 @@ def capability_summary(scores: DataFrame, silver: DataFrame) -> DataFrame:
     joined = per_pair.join(per_id, "facility_id", "inner")
     means = joined.groupBy("capability").agg(
         F.count(F.lit(1)).alias("facility_count"),
-        F.round(F.sum(F.col("sum_score") * F.col("n")) / F.sum(F.col("m") * F.col("n")), 2).cast("double")
+        F.round(F.sum((F.col("sum_score") * F.col("n")).cast("decimal(18,2)"))
+                / F.sum(F.col("m") * F.col("n")), 2).cast("double")
         .alias("avg_trust_weight"))
     states = (per_pair.select("capability", "facility_id")
               .join(cleaned.filter(F.col("state_canonical").isNotNull()).select("facility_id", "state_canonical").distinct(),

@@ -228,7 +228,8 @@ def score_distribution(scores: DataFrame) -> DataFrame:
     """Rows, mean, minimum and maximum score per rating, highest mean first."""
     return (scores.groupBy("confidence_rating").agg(
         F.count(F.lit(1)).alias("count"),
-        F.round(F.avg(F.col("confidence_score").cast("decimal(12,2)")), 2).cast("double").alias("avg_score"),
+        F.round(F.sum(F.col("confidence_score").cast("decimal(12,2)")) / F.count(F.lit(1)), 2).cast("double")
+        .alias("avg_score"),
         F.round(F.min("confidence_score"), 2).alias("min_score"),
         F.round(F.max("confidence_score"), 2).alias("max_score"))
         .orderBy(F.col("avg_score").desc(), F.col("confidence_rating")))

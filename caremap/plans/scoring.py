@@ -189,7 +189,7 @@ FROM ({SCORES_SQL})"""
 
 SCORE_DISTRIBUTION_SQL = f"""
 SELECT confidence_rating, count(*) AS count,
-  {q.ratio(q.div_half_up("sum(CAST(round(confidence_score * 100) AS HUGEINT)) * 10000", 'count(*)'), '1000000', 2)} AS avg_score,
+  {q.ratio("sum(CAST(round(confidence_score * 100) AS HUGEINT))", '100 * count(*)', 2)} AS avg_score,
   min(confidence_score) AS min_score, max(confidence_score) AS max_score
 FROM ({SCORES_SQL}) GROUP BY confidence_rating ORDER BY avg_score DESC, confidence_rating"""
 

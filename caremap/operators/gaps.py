@@ -185,7 +185,9 @@ def state_gaps_from_context(context: DataFrame, survey: DataFrame, zero_fill: bo
         "district_count",
         *[F.round(F.col(f"_m_{out}"), 1).cast("double").alias(out) for _, out in COVERAGE],
         _demand_index([F.col(f"_m_{out}") for _, out in COVERAGE]).alias("demand_index"),
-        F.round(F.col("facility_count") * F.col("_trust") / F.lit(10), 2).cast("double").alias("supply_score"),
+        # Narrow factors keep the product's scale (a wider product would be rounded before the final rounding).
+        F.round(F.col("facility_count").cast("decimal(18,0)") * F.col("_trust").cast("decimal(16,13)") / F.lit(10), 2)
+        .cast("double").alias("supply_score"),
         F.round(F.col("_gap"), 2).cast("double").alias("gap_score"),
         "care_gap_classification",
         variants.alias("source_type_variants"),

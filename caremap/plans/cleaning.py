@@ -69,11 +69,13 @@ def map_rows_with_fallback(spark: SparkSession, tables_dir: str, primary_availab
 
 
 def lookups(spark: SparkSession, tables_dir: str) -> enrich.EnrichmentLookups:
-    """The five lookups as lazy DataFrames over the tables folder."""
+    """The five lookups as lazy DataFrames over the tables folder (each source read once)."""
+    gaz = gazetteer_rows(spark, tables_dir)
+    places_df = places_rows(spark, tables_dir)
     return enrich.EnrichmentLookups(
-        gazetteer=gazetteer_rows(spark, tables_dir), postal=postal_rows(spark, tables_dir),
-        entities=entity_rows(spark, tables_dir), map_elements=map_rows_with_fallback(spark, tables_dir),
-        places=places_rows(spark, tables_dir))
+        gazetteer=gaz, postal=postal.gazetteer_as_postal(gaz), entities=entity_rows(spark, tables_dir),
+        map_elements=map_elements.map_elements_or_fallback(map_element_rows(spark, tables_dir), places_df),
+        places=places_df)
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:

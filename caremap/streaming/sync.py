@@ -93,6 +93,22 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def stream_changes(spark: SparkSession, source_path: str, schema, since_version: int = 0,
+                   drop_preimages: bool = False) -> DataFrame:
+    """Change events arriving under ``source_path`` as a streaming DataFrame, from a version on.
+
+    The same filters as ``changes.read_changes``; order is a property of a
+    finished result, so consumers sort each micro-batch as they need.
+    """
+    from pyspark.sql import functions as F
+
+    rows = spark.readStream.schema(schema).parquet(stream_path(spark, source_path)).filter(
+        F.col("_commit_version") >= since_version)
+    if drop_preimages:
+        rows = rows.filter(F.col("_change_type") != "update_preimage")
+    return rows
+
+
 def sync_table(spark: SparkSession, source_path: str, schema, root: str, keys: list[str] | None = None,
                mode: str = "triggered", base_events: DataFrame | None = None,
                max_files_per_trigger: int | None = None, processing_time: str = "10 seconds",

@@ -110,3 +110,20 @@ def test_continuous_mode_keeps_running_and_catches_up(spark, small_dir):
         assert sorted(tuple(r) for r in published_copy(spark, root).collect()) == expected
     finally:
         query.stop()
+
+
+def test_streamed_changes_equal_batch_read(spark, small_dir):
+    from caremap.streaming.sync import stream_changes
+    from caremap.tables import table_path
+    changes = read_table(spark, small_dir, REGISTRY_CHANGES)
+    stream = stream_changes(spark, table_path(small_dir, REGISTRY_CHANGES), changes.schema, since_version=150,
+                            drop_preimages=True)
+    query = (stream.writeStream.format("memory").queryName("caremap_streamed_changes")
+             .option("checkpointLocation", tempfile.mkdtemp(prefix="caremap-stream-read-")).start())
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in spark.table("caremap_streamed_changes").collect())
+    want = sorted(tuple(r) for r in ops.read_changes(changes, 150, True).collect())
+    assert got == want and got

@@ -154,12 +154,15 @@ def run_enrichment(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     Returns the stored cleaned registry and the row count read back.  Fails if
     a lookup is missing or if the row count differs from the input's.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     out = _out(spark, out_dir, "enrichment")
-    ingest_gazetteer(spark, tables_dir, out)
-    postal_with_fallback(spark, tables_dir, out)
-    ingest_entities(spark, tables_dir, out)
-    map_elements_with_fallback(spark, tables_dir, out)
-    ingest_places(spark, tables_dir, out)
+    # The five ingests are independent jobs; submitting them together lets the
+    # scheduler run their small stages side by side.
+    ingests = [ingest_gazetteer, postal_with_fallback, ingest_entities, map_elements_with_fallback, ingest_places]
+    with ThreadPoolExecutor(max_workers=len(ingests)) as pool:
+        for done in [pool.submit(fn, spark, tables_dir, out) for fn in ingests]:
+            done.result()
     stored = {}
     for name in LOOKUP_NAMES:
         try:

@@ -18,6 +18,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,6 @@ from caremap.tables import read_table
 #: A space between two characters that are no white space: byte-level tokenizers always cut
 #: before it, so the text on either side can be encoded by itself.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-ODD_SPACE = re.compile(r"\s \s?|  |^ | $| \s")
 INDEX = "file string, part int, doc_id long, first_id long, n_tokens long"
 
 
@@ -45,31 +45,36 @@ class WordEncoder:
     before a single space, as byte-level ones do.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 400_000, longest: int = 48):
+    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000, longest: int = 48):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.type = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
         self.remembered, self.longest = remembered, longest
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        code = "H" if self.type == "<u2" else "I"
+        return [array(code, x.ids).tobytes() for x in found]
 
     def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        if not all(rest) or ODD_SPACE.search(text):
-            first, *rest = CUT.split(text)
+        """The ids as little-endian unsigned integers, of 16 bits if the vocabulary allows it, else of 32."""
         known = self.known
         if len(known) > self.remembered:
             known.clear()
-        new = list({x for x in rest if x not in known})
-        if new:
-            known.update(zip(new, self._encode([" " + x for x in new]), strict=True))
-        ids = b"".join([*self._encode([first]), *map(known.__getitem__, rest)])
+        first, *rest = text.split(" ")
+        new = set(rest).difference(known)
+        # Pieces next to other white space aren't remembered, so that they are always noticed here.
+        if "" in new or first[-1:].isspace() or not first or any(x[0].isspace() or x[-1].isspace() for x in new):
+            first, *rest = CUT.split(text)
+            new = set(rest).difference(known)
+        new = list(new)
+        start, *found = self._encode([first, *[" " + x for x in new]])
+        known.update(zip(new, found, strict=True))
+        ids = start + b"".join(map(known.__getitem__, rest))
         for x in new:
-            if len(x) > self.longest:
+            if len(x) > self.longest or x[0].isspace() or x[-1].isspace():
                 del known[x]
         return ids
 
@@ -85,16 +90,15 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
 
 
-def write_sequences(ids: Iterator[bytes], sink, length: int, sequences_per_batch: int = 256) -> None:
-    """Write a stream of ids as batches of ``length`` ids and their mask."""
-    schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
-    step = length * sequences_per_batch * 4
+def write_sequences(ids: Iterator[bytes], sink, length: int, kind: str, sequences_per_batch: int = 256) -> None:
+    """Write a stream of ids of a numpy type as batches of ``length`` ids and their mask."""
+    schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
+    step = length * sequences_per_batch * np.dtype(kind).itemsize
     with pa.ipc.new_stream(sink, schema) as out:
         def put(block: bytes) -> None:
-            values = np.frombuffer(block, "<u4")
+            values = np.frombuffer(block, kind)
             padding = -len(values) % length
-            mask = np.ones(len(values) + padding, "u1")
-            mask[len(values):] = 0
+            mask = np.arange(len(values) + padding) < len(values)
             arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), length)
                       for x in (np.pad(values, (0, padding)), mask)]
             out.write_batch(pa.record_batch(arrays, schema=schema))
@@ -122,10 +126,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
             .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
             .withColumn("part", F.spark_partition_id()))
-    end = np.array([end_id], "<u4").tobytes()
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer_file)
+        end = np.array([end_id], encode.type)
         index: list[tuple[int, int, int]] = []
         at = 0
 
@@ -133,9 +136,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             nonlocal at
             for batch in batches:
                 for part, doc, text in zip(batch["part"], batch["doc_id"], batch["text"], strict=True):
-                    ids = encode(text.as_py()) + end
+                    ids = encode(text.as_py()) + end.tobytes()
                     index.append((part.as_py(), doc.as_py(), at))
-                    at += len(ids) // 4
+                    at += len(ids) // end.itemsize
                     yield ids
 
         stream = blocks()
@@ -145,7 +148,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         name = f"ids-{index[0][0]:05d}-{uuid.uuid4().hex}.arrows"
         where, path = open_folder(folder)
         with where.open_output_stream(f"{path}/{name}") as sink:
-            write_sequences(_chained(first, stream), sink, length)
+            write_sequences(_chained(first, stream), sink, length, encode.type)
         part, doc, start = (np.array(x, "i8") for x in zip(*index, strict=True))
         yield pa.record_batch([pa.array([name] * len(doc)), pa.array(part.astype("i4")), pa.array(doc),
                                pa.array(start), pa.array(np.diff(start, append=at))],
@@ -190,7 +193,7 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
                     if not len(held):
                         held = next(left)
                     piece, held = held[:missing], held[missing:]
-                    crc, missing = zlib.crc32(piece.tobytes(), crc), missing - len(piece)
+                    crc, missing = zlib.crc32(piece.astype("<u4").tobytes(), crc), missing - len(piece)
                 out.append((doc, start + first, n, crc))
             if out:
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*out, strict=True)],

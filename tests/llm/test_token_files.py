@@ -24,7 +24,7 @@ def test_word_by_word_equals_whole_texts(spark, mid_dir, whole):
     encode = WordEncoder(FILE, remembered=5000)
     rows = [r.text for r in spark.read.parquet(f"{mid_dir}/documents.parquet").select("text").limit(300).collect()]
     for text in rows + [x or "" for x in ODD]:
-        assert np.frombuffer(encode(text), "<u4").tolist() == whole(text)
+        assert np.frombuffer(encode(text), encode.type).tolist() == whole(text)
 
 
 def test_files_give_every_document_back(spark, texts, whole):
@@ -42,5 +42,5 @@ def test_files_give_every_document_back(spark, texts, whole):
     local = folder.removeprefix("file:")
     with pa.memory_map(f"{local}/{min(names)}") as source:
         table = pa.ipc.open_stream(source).read_all()
-    assert table.schema.field("ids").type == pa.list_(pa.uint32(), 16)
+    assert table.schema.field("ids").type == pa.list_(pa.uint16(), 16)
     assert write_token_files(docs.filter("false"), folder, FILE, end_id=2).count() == 0

@@ -65,7 +65,7 @@ def parse_corrections(replies: DataFrame, columns: list[str] = CORRECTABLE_COLUM
     schema = "struct<column_corrections:struct<" + ",".join(f"`{c}`:string" for c in columns) + ">>"
     start = F.instr(F.col("reply"), "{")
     body = F.when(start > 0, F.expr("substr(reply, instr(reply, '{'))"))
-    parsed = replies.select("row_key", F.from_json(body, schema, {"mode": "PERMISSIVE"}).alias("j"))
+    parsed = replies.select("row_key", F.from_json(body, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}).alias("j"))
 
     def value(c: str):
         v = F.col(f"j.column_corrections.`{c}`")

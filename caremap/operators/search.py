@@ -27,7 +27,8 @@ def search_matches(silver: DataFrame, search: str | None = None, state: str | No
     % and _ act as wildcards) and whose canonical state equals ``state``."""
     rows = silver.filter(is_valid_name("name"))
     if search:
-        pattern = F.lit(f"%{search}%")
+        text = search.replace("\\", "\\\\")  # a backslash is no escape here
+        pattern = f"%{text}%"
         rows = rows.filter(F.coalesce(F.col("name").ilike(pattern), F.lit(False))
                            | F.coalesce(F.col("address_city").ilike(pattern), F.lit(False)))
     if state:

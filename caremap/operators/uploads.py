@@ -19,15 +19,18 @@ def tag_from_upload(silver: DataFrame, upload: DataFrame, tag: str, name_col: st
     Names match lower-cased and trimmed, states after canonical spelling.  The
     uploaded keys are reduced to distinct values before a left join, so a
     repeated list entry does not multiply rows; ``matched_upload`` says
-    whether the tag applied.  A tag already listed is not repeated.
+    whether the tag applied.  A tag already listed is not repeated,
+    and the items that were there stay as they are.
     """
     keys = (upload.select(_name_state_key(F.col(name_col), F.col(state_col)).alias("_k"))
             .filter(F.col("_k.n").isNotNull() & F.col("_k.s").isNotNull()).distinct()
             .withColumn("_hit", F.lit(True)))
     joined = silver.withColumn("_k", _name_state_key(F.col("name"), F.col("address_stateOrRegion"))).join(
         keys, "_k", "left")
-    items = F.filter(F.split(F.coalesce(F.col("source_types"), F.lit("")), ","), lambda x: F.trim(x) != "")
-    tagged = F.array_join(F.array_union(items, F.array(F.lit(tag))), ",")
+    stored = F.col("source_types")
+    listed = F.exists(F.split(stored, ","), lambda x: F.trim(x) == tag)
+    tagged = (F.when(stored.isNull() | (F.trim(stored) == ""), F.lit(tag)).when(listed, stored)
+              .otherwise(F.concat(stored, F.lit("," + tag))))
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return joined.select(*[F.when(hit, tagged).otherwise(F.col(c)).alias(c) if c == "source_types" else F.col(c)
                            for c in silver.columns], hit.alias("matched_upload"))

@@ -68,7 +68,7 @@ def copy_tables(spark: SparkSession, items: list[tuple[str, object, str, int | N
             report.append((name, target, written, expected, None if expected is None else written == expected,
                            "ok", None))
         except Exception as exc:  # the error is reported for this table and the others go on
-            report.append((name, target, None, expected, None, "error", f"{type(exc).__name__}: {exc}"[:500]))
+            report.append((name, target, None, expected, None, "error", f"{type(exc).__name__}: {exc}"))
     schema = ("table_name string, target string, rows bigint, expected bigint, matches boolean, status string, "
               "error string")
     return spark.createDataFrame(report, schema)

@@ -51,3 +51,35 @@ def test_facility_mart_one_row_per_id(spark, small_dir):
     assert mart.count() == ids == mart.select("facility_id").distinct().count()
     bad = mart.filter(F.col("has_icu") != F.col("icu_level").isin("Strong Evidence", "Partial Evidence"))
     assert bad.count() == 0
+
+
+def test_no_facility_inside_the_radius_is_missed(spark):
+    """Pairs just inside and outside the radius, in all directions and at several latitudes."""
+    import math
+
+    from caremap.operators.referrals import nearby_referrals
+
+    patients, places = [], []
+    for n, lat in enumerate((0.0, 12.3, 28.6, 37.49, 44.0, 61.0)):
+        patients.append((n, lat, 77.0 + n))
+        for d in range(0, 360, 20):
+            for km in (24.99, 25.05):
+                a, t, p = km / 6371.0, math.radians(d), math.radians(lat)
+                q = math.asin(math.sin(p) * math.cos(a) + math.cos(p) * math.sin(a) * math.cos(t))
+                x = math.atan2(math.sin(t) * math.sin(a) * math.cos(p), math.cos(a) - math.sin(p) * math.sin(q))
+                places.append((len(places), "f", "c", "s", math.degrees(q), 77.0 + n + math.degrees(x), 1.0, "Strong Evidence", 5.0))
+    facilities = spark.createDataFrame(places, "facility_id long, name string, city string, state string, latitude double, "
+                                       "longitude double, cap_score double, cap_level string, overall_trust_score double")
+    people = spark.createDataFrame(patients, "patient_id long, latitude double, longitude double")
+    found = {r.facility_id for r in nearby_referrals(people, facilities, k=1000).collect()}
+    assert found == {p[0] for p in places if p[0] % 2 == 0}
+
+
+def test_a_tag_never_removes_items(spark):
+    from caremap.operators.uploads import tag_from_upload
+
+    rows = [("a", "x,x"), ("b", "x,,"), ("c", None), ("d", "x, lic")]
+    silver = spark.createDataFrame([(n, "Goa", s) for n, s in rows], "name string, address_stateOrRegion string, source_types string")
+    upload = spark.createDataFrame([(n, "goa") for n, _ in rows], "n string, s string")
+    found = {r.name: r.source_types for r in tag_from_upload(silver, upload, "lic", "n", "s").collect()}
+    assert found == {"a": "x,x,lic", "b": "x,,,lic", "c": "lic", "d": "x, lic"}

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from caremap.plans import search
@@ -34,9 +36,23 @@ def test_pages_partition_the_matches(spark, small_dir):
         seen += [r[:6] for r in rows]
         if p > pages:
             assert rows == []
-    assert len(seen) == total == len(set(seen)) or len(seen) == total
+    # Some facilities are in the registry twice whole, so rows are compared with how often they occur.
+    whole = rows_of_df(search.facility_search_page(spark, small_dir, size=total))
+    assert len(seen) == total and Counter(seen) == Counter(r[:6] for r in whole)
 
 
 def test_unknown_referral_capability_is_an_error(spark, small_dir):
     with pytest.raises(ValueError):
         search.referral_search(spark, small_dir, capability="dialysis")
+
+
+def test_search_text_in_any_case_with_wildcards_quotes_and_backslashes(spark):
+    """Names are made up for the test."""
+    from caremap.operators.search import search_matches
+
+    names = ["City Care", "100% Care", "O'Neil \"Clinic\"", "Back\\slash Home", "Other"]
+    rows = spark.createDataFrame([(i, n, None, "Pune" if i == 4 else None, None, None, "Goa") for i, n in enumerate(names)],
+                                 "facility_id long, name string, organization_type string, address_city string, "
+                                 "address_stateOrRegion string, address_country string, state_canonical string")
+    for text, expected in {"cARE": {0, 1}, "o'neil \"": {2}, "k\\s": {3}, "c_ty": {0}, "1%care": {1}, "pun": {4}, "zz": set()}.items():
+        assert {r.facility_id for r in search_matches(rows, text).collect()} == expected, text

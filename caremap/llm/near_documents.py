@@ -9,8 +9,8 @@ the full sets.
 
 Documents with equal sets are one node, so copies cost nothing further.  A
 band's group may still be large.  Its members are first compared with one
-pivot of the group only; members that end up in one component need no further
-comparison with each other.  After a few rounds with new pivots, the pairs
+pivot of the group only, then with several; members that end up in one component need no further
+comparison with each other.  After these rounds, the pairs
 that lie in different components are all compared, so no link between
 components is lost, and no group is ever expanded into all its pairs.
 """
@@ -150,21 +150,23 @@ def estimated_similarity(words: int, minima: int) -> str:
     return f"(({equal} - {chance}) / {1 - chance})"
 
 
-def similar_sets(docs: DataFrame, pairs: DataFrame, words: int, similarity: float, id_col: str,
-                 text_col: str) -> DataFrame:
-    """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
+def full_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
+    """node and shingles of the documents whose id is a ``node`` of ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingle_hasher(words)
         for batch in batches:
             found = [shingles(x.as_py()).view("i8") for x in batch["text"]]
-            yield pa.record_batch([batch["id"], pa.array(found, pa.list_(pa.int64()))], names=["id", "shingles"])
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        wanted, F.col("id") == F.col("wanted"), "left_semi")
-    full = stored(texts.mapInArrow(sets, "id long, shingles array<long>"), "shingle-sets")
-    one = full.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    two = full.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+            yield pa.record_batch([batch["id"], pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return (texts.join(wanted.hint("merge"), F.col("id") == F.col("node"), "left_semi")
+            .mapInArrow(sets, "node long, shingles array<long>"))
+
+
+def similar_sets(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
+    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y")).cast("long")
     union = F.size("x") + F.size("y") - common
     return (pairs.join(one, "a").join(two, "b")
@@ -190,6 +192,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
     shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("band")
     groups = stored(placed.join(shared, "band"), "band-groups")
 
+    sets = stored(full_sets(docs, groups.select("node").distinct(), words, id_col, text_col), "shingle-sets")
+
     # The estimate may fall short by four standard errors of a pair right at the threshold.
     slack = 4 * math.sqrt(similarity * (1 - similarity) / minima)
     close = F.expr(f"{estimated_similarity(-(-minima // 16), minima)} >= {similarity - slack}")
@@ -207,8 +211,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
             split = here.groupBy("band").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo < hi")
             here = here.join(split.select("band"), "band")
         if turn < pivot_rounds:
-            order = F.xxhash64(F.lit(turn), "band", "p")
-            other = here.groupBy("band").agg(F.min_by(F.struct("p", "n", "s", "c"), order).alias("o"))
+            # One pivot at first; the groups that this leaves split get several.
+            pivots = [F.min_by(F.struct("p", "n", "s", "c"), F.xxhash64(F.lit(turn), F.lit(i), "band", "p"))
+                      for i in range(1 + 7 * turn)]
+            other = here.groupBy("band").agg(F.array(*pivots).alias("o")).select("band", F.explode("o").alias("o"))
             candidates = here.join(other, "band").select("*", F.col("o.p").alias("q"), F.col("o.n").alias("m"),
                                                          F.col("o.s").alias("t"), F.col("o.c").alias("d"))
             candidates = candidates.filter((F.col("c") != F.col("d")) & sizes & close)
@@ -223,7 +229,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
             candidates = few.join(theirs, (few["band"] == theirs["band"]) & (F.col("c") != F.col("d")) & sizes & close)
         pairs = stored(candidates.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct(),
                        "candidate-pairs")
-        found = stored(similar_sets(docs, pairs, words, similarity, id_col, text_col), "document-links")
+        found = stored(similar_sets(pairs, sets, similarity), "document-links")
         links = found if links is None else links.unionByName(found)
         labels = components(links)
     reached = classes.join(labels.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left").select(

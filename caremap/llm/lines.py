@@ -102,11 +102,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5, id_co
         F.transform(F.slice("sorted", F.lit(1), prefix), word_only).alias("prefix")), "line-words")
     first = F.min_by(F.struct("id", "line", "prefix"), F.struct("id", "line"))
     distinct = stored(lines.groupBy(*SAME).agg(first.alias("first")).select(*SAME, "first.*"), "distinct-lines")
-    filed = distinct.select("id", "line", "n", "low", "high", F.posexplode("prefix").alias("place", "word"))
-    other = "(l.id != r.id or l.line != r.line)"
-    some = (filed.alias("l").join(filed.alias("r"), F.expr(f"l.word = r.word and {other} and {possible(percent)}"),
-                                  "left_semi").select("id", "line").distinct())
-    some = stored(some, "lines-with-partners")
+    filed = distinct.select("mark", "n", "low", "high", F.posexplode("prefix").alias("place", "word"))
+    some = (filed.alias("l").join(filed.alias("r"), F.expr(
+        f"l.word = r.word and l.mark != r.mark and {possible(percent)}"), "left_semi").select("mark").distinct())
+    some = stored(distinct.join(some, "mark", "left_semi").select("id", "line"), "lines-with-partners")
     sets = (exploded_lines(docs.join(some.select(F.col("id").alias("_id")).distinct(),
                                      F.col(id_col) == F.col("_id"), "left_semi"), id_col, text_col)
             .join(some, ["id", "line"]).select("id", "line", words_of(F.col("text")).alias("words")))

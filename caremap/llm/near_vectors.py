@@ -106,7 +106,7 @@ def tied(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.nd
     return np.concatenate([left[row], right[column]]), np.concatenate([a, b])
 
 
-def near_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = 0.999, sample_size: int = 10_000,
+def near_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = 0.99, sample_size: int = 10_000,
                  id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """vec_id, n_links, component_id and kept of every row.
 
@@ -124,7 +124,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = 0
     if not drawn:
         return alone
     total = good.count()
-    index = MultiIndex(unit(np.array([r.v for r in drawn], "f8")), int(np.clip(total**0.5 / 4, 2, 1024)), similarity,
+    index = MultiIndex(unit(np.array([r.v for r in drawn], "f8")), int(np.clip(total**0.25, 2, 1024)), similarity,
                        recall)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

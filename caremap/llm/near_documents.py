@@ -12,7 +12,9 @@ band's group may still be large.  Its members are first compared with one
 pivot of the group only, then with several; members that end up in one component need no further
 comparison with each other.  After these rounds, the pairs
 that lie in different components are all compared, so no link between
-components is lost, and no group is ever expanded into all its pairs.
+components is lost, and no group is ever expanded into all its pairs.  This
+comparison also counts the bits in which the parities of two sets differ: each
+takes a shingle that only one set has, so too many of them rule a pair out.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from caremap.tables import read_table
 ROWS, MISS = 5, 1e-5
 #: Bits kept of each minimum; 16 minima share a word of the signature.
 BITS = 4
+#: Bits of a set's parities, a multiple of 64.
+PARITIES = 1024
 
 
 def bands_for(similarity: float) -> int:
@@ -104,6 +108,12 @@ def packed_bits(minima: np.ndarray) -> np.ndarray:
     return (low.reshape(-1, 16) << (np.arange(16, dtype="u8") * np.uint64(BITS))).sum(axis=1, dtype="u8").view("i8")
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """For each of ``PARITIES`` classes of hashes one bit: whether the set has an odd number of them."""
+    odd = np.bincount((hashes & np.uint64(PARITIES - 1)).astype("i8"), minlength=PARITIES) & 1
+    return np.packbits(odd.astype("u1")).view("i8")
+
+
 def document_sets(docs: DataFrame, words: int, similarity: float, id_col: str, text_col: str) -> DataFrame:
     """Per document: id, n_shingles, set_id (fingerprint of the set), bands and signature."""
     count = bands_for(similarity)
@@ -151,16 +161,25 @@ def estimated_similarity(words: int, minima: int) -> str:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """node and shingles of the documents whose id is a ``node`` of ``wanted``."""
+    """node, shingles and parities of the documents whose id is a ``node`` of ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingle_hasher(words)
         for batch in batches:
-            found = [shingles(x.as_py()).view("i8") for x in batch["text"]]
-            yield pa.record_batch([batch["id"], pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
+            found = [shingles(x.as_py()) for x in batch["text"]]
+            lists = [pa.array(x, pa.list_(pa.int64()))
+                     for x in ([x.view("i8") for x in found], [parities(x) for x in found])]
+            yield pa.record_batch([batch["id"], *lists], names=["node", "shingles", "parities"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return (texts.join(wanted.hint("merge"), F.col("id") == F.col("node"), "left_semi")
-            .mapInArrow(sets, "node long, shingles array<long>"))
+            .mapInArrow(sets, "node long, shingles array<long>, parities array<long>"))
+
+
+def parities_allow(similarity: float) -> str:
+    """SQL: sets of ``n`` and ``m`` shingles with parities ``u`` and ``v`` may be similar enough; never wrongly false."""
+    unlike = " + ".join(f"bit_count(u[{i}] ^ v[{i}])" for i in range(PARITIES // 64))
+    percent = round(similarity * 100)
+    return f"({unlike}) * {100 + percent} <= (n + m) * {100 - percent}"
 
 
 def similar_sets(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -220,13 +239,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
             candidates = candidates.filter((F.col("c") != F.col("d")) & sizes & close)
         else:
             # The largest component of a group needs no comparison within itself: it is only met by the others.
-            here = stored(here, "split-groups")
+            here = stored(here.join(sets.select(F.col("node").alias("p"), F.col("parities").alias("u")), "p"),
+                          "split-groups")
             count = here.groupBy("band", "c").agg(F.count(F.lit(1)).alias("k"))
             main = count.groupBy("band").agg(F.max_by("c", F.struct("k", "c")).alias("main"))
             few = here.join(main, "band").filter("c != main").drop("main")
             theirs = here.select("band", F.col("p").alias("q"), F.col("n").alias("m"), F.col("s").alias("t"),
-                                 F.col("c").alias("d"))
-            candidates = few.join(theirs, (few["band"] == theirs["band"]) & (F.col("c") != F.col("d")) & sizes & close)
+                                 F.col("c").alias("d"), F.col("u").alias("v"))
+            candidates = few.join(theirs, (few["band"] == theirs["band"]) & (F.col("c") != F.col("d")) & sizes
+                                  & F.expr(parities_allow(similarity)) & close)
         pairs = stored(candidates.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct(),
                        "candidate-pairs")
         found = stored(similar_sets(pairs, sets, similarity), "document-links")

@@ -1,7 +1,9 @@
 import random
 import re
 
-from caremap.llm.near_documents import bands_for, document_components, near_duplicates
+import numpy as np
+
+from caremap.llm.near_documents import bands_for, document_components, near_duplicates, parities
 from caremap.tables import read_table
 
 
@@ -73,3 +75,13 @@ def test_an_empty_table_and_clashing_columns(spark, texts):
 
 def test_bands_rise_with_falling_similarity():
     assert bands_for(0.8) > bands_for(0.85) and (1 - 0.8 ** 5) ** bands_for(0.8) <= 1e-5
+
+
+def test_parities_differ_in_no_more_bits_than_the_sets_in_shingles():
+    draw = np.random.default_rng(3)
+    for shared, only_one, only_other in ((0, 1, 0), (140, 12, 9), (5000, 300, 500)):
+        one, other = (np.concatenate([common, draw.integers(0, 2**63, n, "u8")]) for common, n in zip(
+            [draw.integers(0, 2**63, shared, "u8")] * 2, (only_one, only_other), strict=True))
+        unlike = sum(int(x).bit_count() for x in (parities(one) ^ parities(other)).view("u8"))
+        assert 0 < unlike <= only_one + only_other
+    assert not parities(np.empty(0, "u8")).any()

@@ -46,13 +46,28 @@ def scored_rows(silver: DataFrame, scores: DataFrame, capability: str) -> DataFr
     return silver.filter(F.col("facility_id").isNotNull()).join(picked, "facility_id", "inner")
 
 
+def counted_rows(silver: DataFrame, scores: DataFrame, capability: str) -> DataFrame:
+    """The rows of ``scored_rows``, each cleaned row once, with ``copies`` for how often it occurs there."""
+    picked = (scores.filter((F.col("capability") == capability) & F.col("facility_id").isNotNull())
+              .groupBy("facility_id").agg(F.count(F.lit(1)).alias("copies")))
+    return silver.filter(F.col("facility_id").isNotNull()).join(picked, "facility_id", "inner")
+
+
 def state_supply(silver: DataFrame) -> DataFrame:
-    """Per non-empty canonical state spelling: rows, mean trust weight and source variants."""
+    """Per non-empty canonical state spelling: rows, mean trust weight and source variants.
+
+    A row counts ``copies`` times if ``silver`` has that column.
+    """
     rows = silver.filter(F.col("state_canonical").isNotNull() & (F.col("state_canonical") != ""))
+    count, weight = F.count(F.lit(1)), trust_weight_decimal("source_types")
+    total, mean = F.sum(weight), F.avg(weight)
+    if "copies" in silver.columns:
+        count = F.sum("copies")
+        # A narrow decimal keeps later divisions exact (a 38-digit sum would lose scale).
+        total = F.sum((weight * F.col("copies")).cast("decimal(18,6)"))
+        mean = total / count
     return rows.groupBy(state_key("state_canonical").alias("key"), F.col("state_canonical").alias("supply_state")).agg(
-        F.count(F.lit(1)).alias("facility_count"),
-        F.avg(trust_weight_decimal("source_types")).alias("mean_weight"),
-        F.sum(trust_weight_decimal("source_types")).alias("weight_sum"),
+        count.alias("facility_count"), mean.alias("mean_weight"), total.alias("weight_sum"),
         F.count_distinct("source_types").alias("source_type_variants"))
 
 

@@ -28,7 +28,7 @@ def state_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_gaps_by_capability(spark: SparkSession, tables_dir: str, capability: str = DEFAULT_CAPABILITY) -> DataFrame:
     """State gaps counting only facilities scored for ``capability``."""
-    rows = ops.scored_rows(_supply_rows(spark, tables_dir), scores(spark, tables_dir), capability)
+    rows = ops.counted_rows(_supply_rows(spark, tables_dir), scores(spark, tables_dir), capability)
     return ops.state_gaps(rows, read_table(spark, tables_dir, SURVEY))
 
 

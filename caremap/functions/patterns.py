@@ -8,8 +8,6 @@ These values define results, so they are stated here once, in natural order.
 PHONE_PATTERN = r"(\+91|\b0\d{9,10}\b|\b\d{3}[-.\s]\d{3}[-.\s]\d{4}\b)"
 
 # Street-address words, whole word, any case.
-ADDRESS_WORDS = ["sector", "road", "street", "nagar", "colony", "near", "ward", "block",
-                 "gate", "marg", "chowk", "bazar", "plot", "flat", "floor"]
 ADDRESS_PATTERN = r"(?i)\b(sector|road|street|nagar|colony|near|ward|block|gate|marg|chowk|bazar|plot|flat|floor)\b"
 
 # Facility words, whole word, any case, inner space optional.

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremap.llm.common import SPACES, ascii_lower, stored
+from caremap.llm.common import LOWER, UPPER, stored
 from caremap.tables import read_table
 
 #: Word counts are kept for this many classes of words, whatever the number of words.
@@ -32,8 +32,9 @@ SAME = ["mark", "low", "high", "n"]
 
 def words_of(line: Column) -> Column:
     """Hashes of the distinct words of a line."""
-    parts = F.array_remove(F.split(ascii_lower(line), SPACES), "")
-    return F.array_distinct(F.transform(parts, lambda w: F.hash(w)))
+    spaces = "\t\n\v\f\r"
+    parts = F.split(F.translate(line, UPPER + spaces, LOWER + " " * len(spaces)), " ")
+    return F.array_distinct(F.transform(F.array_remove(parts, ""), lambda w: F.hash(w)))
 
 
 def exploded_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -42,8 +43,10 @@ def exploded_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def rarity(lines: DataFrame) -> bytearray:
     """For every class of words a byte from 1 to 127 that grows with how often they occur."""
-    counts = (lines.select(F.explode(words_of(F.col("text"))).alias("word"))
-              .groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.count(F.lit(1)).alias("n")).collect())
+    # The outer form keeps Spark from splitting every line a second time to look for empty ones.
+    counts = (lines.select(F.explode_outer(words_of(F.col("text"))).alias("word"))
+              .groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.count("word").alias("n"))
+              .filter("n > 0").collect())
     out = bytearray(b"\x01" * CLASSES)
     for row in counts:
         out[row["class"]] = min(127, 1 + int(3 * math.log2(row["n"])))
@@ -94,28 +97,31 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5, id_co
     """
     ranks = rarity(exploded_lines(docs, id_col, text_col))
     counted = (exploded_lines(docs, id_col, text_col).withColumn("words", words_of(F.col("text"))).drop("text")
-               .withColumn("n", F.size("words")).filter(F.col("n") >= min_words))
+               .withColumn("n", F.size("words")))
     prefix = F.expr(f"n - (n * {percent} + 99) div 100 + 1").cast("int")
+    # Short lines go after the write: a filter before it would make Spark split every line twice.
     lines = stored(counted.withColumn("sorted", by_rarity("words", ranks)).select(
         "id", "line", "n", F.xxhash64("sorted").alias("mark"), bitmap("words", 0).alias("low"),
         bitmap("words", 1).alias("high"),
-        F.transform(F.slice("sorted", F.lit(1), prefix), word_only).alias("prefix")), "line-words")
+        F.transform(F.slice("sorted", F.lit(1), prefix), word_only).alias("prefix")), "line-words"
+    ).filter(F.col("n") >= min_words)
     first = F.min_by(F.struct("id", "line", "prefix"), F.struct("id", "line"))
     distinct = stored(lines.groupBy(*SAME).agg(first.alias("first")).select(*SAME, "first.*"), "distinct-lines")
-    filed = distinct.select("mark", "n", "low", "high", F.posexplode("prefix").alias("place", "word"))
+    # Both sides of the joins below use the same columns in the order of the files, so that Spark shuffles them once.
+    filed = distinct.select(*SAME, F.posexplode("prefix").alias("place", "word"))
     some = (filed.alias("l").join(filed.alias("r"), F.expr(
         f"l.word = r.word and l.mark != r.mark and {possible(percent)}"), "left_semi").select("mark").distinct())
     some = stored(distinct.join(some, "mark", "left_semi").select("id", "line"), "lines-with-partners")
     sets = (exploded_lines(docs.join(some.select(F.col("id").alias("_id")).distinct(),
                                      F.col(id_col) == F.col("_id"), "left_semi"), id_col, text_col)
             .join(some, ["id", "line"]).select("id", "line", words_of(F.col("text")).alias("words")))
-    full = stored(distinct.join(sets, ["id", "line"]), "line-sets").select(
-        "id", "line", "n", "low", "high", *SAME[:1], "words", F.posexplode("prefix").alias("place", "word"))
+    full = stored(distinct.join(sets, ["id", "line"]).select("id", "line", *SAME, "words", "prefix"), "line-sets").select(
+        "id", "line", *SAME, "words", F.posexplode("prefix").alias("place", "word"))
     earlier = "(r.id < l.id or r.id = l.id and r.line < l.line)"
     common = "size(array_intersect(l.words, r.words))"
     similar = f"{common} * 100 >= (l.n + r.n - {common}) * {percent}"
     near = (full.alias("l").join(full.alias("r"), F.expr(
-        f"l.word = r.word and {earlier} and {possible(percent)} and {similar}"), "left_semi")
+        f"l.word = r.word and l.mark != r.mark and {earlier} and {possible(percent)} and {similar}"), "left_semi")
             .select(*SAME).distinct().withColumn("near", F.lit(True)))
     verdicts = (distinct.select(*SAME, F.col("id").alias("first_id"), F.col("line").alias("first_line"))
                 .join(near, SAME, "left"))

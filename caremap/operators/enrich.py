@@ -65,16 +65,6 @@ def _reduced_lookups(lookups: EnrichmentLookups) -> list[tuple[DataFrame, list[s
             (pc, ["pin"]), (cc, ["city_key"])]
 
 
-def lookup_row_counts(frames: list[DataFrame]) -> list[int]:
-    """Row counts of several frames in one Spark job (a union of one-row aggregates)."""
-    counted = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, df in enumerate(frames)]
-    union = counted[0]
-    for c in counted[1:]:
-        union = union.unionByName(c)
-    by_index = {r["i"]: r["n"] for r in union.collect()}
-    return [by_index[i] for i in range(len(frames))]
-
-
 def _resolve(joined: DataFrame, original_columns: list[str]) -> DataFrame:
     lat_sources = [F.col("own_lat"), F.col("wk_lat"), F.col("om_lat"), F.col("ov_lat"), F.col("gp_lat"), F.col("cc_lat")]
     lon_sources = [F.col("own_lon"), F.col("wk_lon"), F.col("om_lon"), F.col("ov_lon"), F.col("gp_lon"), F.col("cc_lon")]
@@ -102,8 +92,7 @@ def prepare_registry(raw: DataFrame) -> DataFrame:
     })
 
 
-def enrich_facilities(raw: DataFrame, lookups: EnrichmentLookups, broadcast_rows: int = 2_000_000,
-                      row_bounds: list[int] | None = None) -> DataFrame:
+def enrich_facilities(raw: DataFrame, lookups: EnrichmentLookups) -> DataFrame:
     """Cleaned registry with backfilled points, city, state and district.
 
     Output: the registry's columns without its coordinates, then double
@@ -112,27 +101,17 @@ def enrich_facilities(raw: DataFrame, lookups: EnrichmentLookups, broadcast_rows
     latitude.  Latitude and longitude fall back independently; looked-up
     points are not re-checked against the box.
 
-    ``row_bounds`` gives proven upper bounds on the rows of the five reduced
-    lookups (entity names, map names, place names, postcodes, city keys);
-    without them the reduced lookups are counted in one job.
+    The distinct join keys are looked up and joined back once, so the wide
+    registry rows cross the network at most once, however large the lookups.
     """
-    original = raw.columns
     prepared = prepare_registry(raw)
-    reduced = _reduced_lookups(lookups)
-    sizes = row_bounds if row_bounds is not None else lookup_row_counts([df for df, _ in reduced])
-    small = [n <= broadcast_rows for n in sizes]
-    if all(small):
-        joined = prepared
-        for df, keys in reduced:
-            joined = joined.join(F.broadcast(df), keys, "left")
-        return _resolve(joined, original)
     keys = prepared.select(*KEY_COLUMNS).distinct()
-    for (df, on), is_small in zip(reduced, small):
-        keys = keys.join(F.broadcast(df) if is_small else df, on, "left")
+    for df, on in _reduced_lookups(lookups):
+        keys = keys.join(df, on, "left")
     looked = keys.select(*[F.col(k).alias(f"_k_{k}") for k in KEY_COLUMNS],
                          *[c for c in keys.columns if c not in KEY_COLUMNS])
     cond = [prepared[k].eqNullSafe(looked[f"_k_{k}"]) for k in KEY_COLUMNS]
-    return _resolve(prepared.join(looked, cond, "left"), original)
+    return _resolve(prepared.join(looked, cond, "left"), raw.columns)
 
 
 def coord_source_counts(silver: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Capability scoring: a 100-point confidence score per facility and claimed capability.
 
-The plan has no Python evaluation: term matching is a broadcast join on a
-``contains`` condition against the (small, size-checked) vocabulary, and every
-score is a built-in expression.  Choosing one pair per facility and
+The plan has no Python evaluation: terms are matched by an equi-join on groups
+of characters, and every score is a built-in expression.  Choosing one pair per facility and
 capability, and the survey row behind it, uses aggregates over ordered
 structs instead of windows, so a hot key (such as all records without an id)
 is combined map-side rather than sorted in one task.
@@ -30,7 +29,8 @@ REGIONAL = ["women_literate_pct", "diarrhoea_care_pct", "institutional_birth_pct
 SCORE_COLUMNS = ["facility_id", "capability", "confidence_score", "confidence_rating", "data_quality_score",
                  "capability_evidence_score", "organizational_capacity_score", "regional_health_score",
                  "digital_presence_score"]
-MAX_BROADCAST_TERMS = 100_000
+#: Terms are looked up by their first characters, at most this many.
+GRAM = 3
 
 
 def normalised_term(term: str | Column) -> Column:
@@ -40,54 +40,27 @@ def normalised_term(term: str | Column) -> Column:
     return F.nullif(F.when(stripped.rlike(IMAGING_PATTERN), F.lit(IMAGING_NAME)).otherwise(stripped), F.lit(""))
 
 
-def capability_matches(raw: DataFrame, vocab: DataFrame, country: str = "India",
-                       broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+def capability_matches(raw: DataFrame, vocab: DataFrame, country: str = "India") -> DataFrame:
     """One row per record in ``country`` and vocabulary row found in its capability text.
 
     The lower-cased term, quotes and spaces included, must be a substring of
-    the lower-cased capability text, so 'ICU' also matches 'NICU'.  A
-    vocabulary within ``broadcast_terms`` rows (a counted bound) is broadcast
-    and tested against each record; a larger one is matched by an exact
-    q-gram blocking join instead (see ``_matches_by_grams``).
+    the lower-cased capability text, so 'ICU' also matches 'NICU'.  Repeated
+    vocabulary rows give repeated matches.
+
+    Each distinct text is matched once.  A term can only occur in a text that
+    holds the term's first characters, so an equi-join on those finds every
+    candidate and ``contains`` confirms it.
     """
-    terms = vocab.select(F.lower("capability").alias("_needle"), normalised_term("capability").alias("_term"))
+    terms = (vocab.select(F.lower("capability").alias("_needle"), normalised_term("capability").alias("_term"))
+             .filter(F.col("_term").isNotNull()).withColumn("_gram", F.substring("_needle", 1, GRAM)))
     records = raw.filter(F.col("address_country") == country).select(
         *PAIR_COLUMNS, F.lower("capability").alias("_hay"))
-    if vocab.count() <= broadcast_terms:
-        matched = records.join(F.broadcast(terms), F.col("_hay").contains(F.col("_needle")), "inner")
-    else:
-        matched = _matches_by_grams(records, terms)
-    return matched.filter(F.col("_term").isNotNull()).select(*PAIR_COLUMNS, F.col("_term").alias("capability"))
-
-
-GRAM = 3
-
-
-def _matches_by_grams(records: DataFrame, terms: DataFrame) -> DataFrame:
-    """Substring matches of a large vocabulary without comparing every record with every term.
-
-    Each term of at least GRAM characters is keyed by its first GRAM
-    characters; each distinct capability text is exploded into its GRAM-grams.
-    A term can only occur in a text containing its first gram, so an
-    equi-join on the gram finds every candidate, and ``contains`` confirms it.
-    Shorter terms (at most one per distinct short string, so few) are
-    broadcast.  Matches are found per distinct text and joined back to the
-    records on the text.
-    """
-    texts = records.select("_hay").filter(F.col("_hay").isNotNull()).distinct()
-    grams = texts.select("_hay", F.explode(F.expr(
-        f"transform(sequence(1, greatest(length(_hay) - {GRAM} + 1, 1)), i -> substring(_hay, i, {GRAM}))"))
-        .alias("_gram")).distinct()
-    long_terms = terms.filter(F.length("_needle") >= GRAM).withColumn("_gram", F.substring("_needle", 1, GRAM))
-    short_terms = terms.filter(F.length("_needle") < GRAM)
-    by_gram = (grams.join(long_terms, "_gram", "inner").filter(F.col("_hay").contains(F.col("_needle")))
-               .select("_hay", "_needle", "_term"))
-    by_short = texts.join(F.broadcast(short_terms), F.col("_hay").contains(F.col("_needle")), "inner").select(
-        "_hay", "_needle", "_term")
-    found = by_gram.unionByName(by_short)
-    # Repeated vocabulary rows must give repeated matches, so terms are not deduplicated; a text is counted once
-    # per (needle, term) row of the vocabulary it matches.
-    return records.join(found, "_hay", "inner")
+    texts = records.select("_hay").filter("_hay != ''").distinct()
+    grams = F.expr(f"array_distinct(flatten(transform(sequence(1, length(_hay)), i -> "
+                   f"transform(sequence(1, {GRAM}), n -> substring(_hay, i, n)))))")
+    found = (texts.select("_hay", F.explode(grams).alias("_gram")).join(terms, "_gram")
+             .filter(F.col("_hay").contains(F.col("_needle"))).select("_hay", "_term"))
+    return records.join(found, "_hay").select(*PAIR_COLUMNS, F.col("_term").alias("capability"))
 
 
 def whole_number(c: str | Column) -> Column:

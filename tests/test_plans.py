@@ -20,13 +20,15 @@ def _sorted(df):
     return sorted(rows_of_df(df), key=repr)
 
 
-def test_key_join_plan_equals_broadcast_plan(spark, odd_dir):
+def test_looking_up_distinct_keys_equals_joining_every_row(spark, odd_dir):
     raw = read_table(spark, odd_dir, REGISTRY)
     lk = cleaning.lookups(spark, odd_dir)
-    small = enrich.enrich_facilities(raw, lk)
-    large = enrich.enrich_facilities(raw, lk, broadcast_rows=0)
-    assert large.count() == raw.count()
-    assert _sorted(large) == _sorted(small)
+    every_row = enrich.prepare_registry(raw)
+    for df, keys in enrich._reduced_lookups(lk):
+        every_row = every_row.join(df, keys, "left")
+    found = enrich.enrich_facilities(raw, lk)
+    assert found.count() == raw.count()
+    assert _sorted(found) == _sorted(enrich._resolve(every_row, raw.columns))
 
 
 def test_results_do_not_depend_on_partitioning(spark, mid_dir):
@@ -68,11 +70,3 @@ def test_cleaning_job_keeps_rows_and_uses_every_source(spark, mid_dir):
     counts = {r.coord_source: r.rows for r in enrich.coord_source_counts(silver).collect()}
     assert set(counts) == {"original", "wikidata", "osm", "overture", "geonames_pin", "geonames_city", "none"}
     assert sum(counts.values()) == written
-
-
-def test_lookup_bounds_cover_reduced_lookups(spark, odd_dir, mid_dir):
-    for tables_dir in (odd_dir, mid_dir):
-        bounds = cleaning.lookup_row_bounds(spark, tables_dir)
-        reduced = enrich._reduced_lookups(cleaning.lookups(spark, tables_dir))
-        actual = enrich.lookup_row_counts([df for df, _ in reduced])
-        assert all(b >= a for b, a in zip(bounds, actual)), (bounds, actual)

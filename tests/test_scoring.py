@@ -77,27 +77,35 @@ def test_substring_match_counts_icu_in_nicu(spark):
     assert got == ["ICU", "NICU"]
 
 
-def test_gram_blocking_equals_broadcast_matching(spark, mid_dir, odd_dir):
+def matches_by_comparing_all(raw, vocab):
+    from pyspark.sql import functions as F
+    from caremap.operators import scoring as ops
+    terms = vocab.select(F.lower("capability").alias("needle"), ops.normalised_term("capability").alias("term"))
+    pairs = raw.filter("address_country = 'India'").crossJoin(terms).filter(
+        F.lower(raw["capability"]).contains(F.col("needle")) & F.col("term").isNotNull())
+    return sorted(rows_of_df(pairs.select(*ops.PAIR_COLUMNS, F.col("term").alias("capability"))), key=repr)
+
+
+def test_matches_equal_comparing_all(spark, mid_dir, odd_dir):
     from caremap.operators import scoring as ops
     from caremap.tables import REGISTRY, VOCABULARY, read_table
     for tables_dir in (mid_dir, odd_dir):
         raw, vocab = read_table(spark, tables_dir, REGISTRY), read_table(spark, tables_dir, VOCABULARY)
-        small = sorted(rows_of_df(ops.capability_matches(raw, vocab)), key=repr)
-        large = sorted(rows_of_df(ops.capability_matches(raw, vocab, broadcast_terms=0)), key=repr)
-        assert large == small
+        assert sorted(rows_of_df(ops.capability_matches(raw, vocab)), key=repr) == matches_by_comparing_all(raw, vocab)
 
 
-def test_gram_blocking_with_short_and_repeated_terms(spark):
+def test_short_repeated_and_empty_terms(spark):
     from pyspark.sql import functions as F
     from caremap.operators import scoring as ops
     # Capability texts and terms made up for the test: short terms, a repeated term, overlapping grams.
     raw = spark.createDataFrame([(1, "ENT and ICU care", "India"), (2, "picu", "India"), (3, None, "India"),
-                                 (4, "ab", "India")], "facility_id bigint, capability string, address_country string")
+                                 (4, "ab", "India"), (5, "", "India")],
+                                "facility_id bigint, capability string, address_country string")
     for c in ops.PAIR_COLUMNS:
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("string"))
-    vocab = spark.createDataFrame([("ICU",), ("ICU",), ("en",), ("b",), ("care",), ("x",)], "capability string")
-    small = sorted(rows_of_df(ops.capability_matches(raw, vocab)), key=repr)
-    large = sorted(rows_of_df(ops.capability_matches(raw, vocab, broadcast_terms=0)), key=repr)
+    vocab = spark.createDataFrame([("ICU",), ("ICU",), ("en",), ("b",), ("care",), ("x",), ("",), (" ",), (None,)],
+                                  "capability string")
+    found = sorted(rows_of_df(ops.capability_matches(raw, vocab)), key=repr)
     # ICU twice in texts 1 and 2 (repeated term), "en" and "care" in text 1, "b" in text 4.
-    assert large == small and len(small) == 7
+    assert found == matches_by_comparing_all(raw, vocab) and len(found) == 7

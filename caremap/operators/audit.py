@@ -127,13 +127,15 @@ def duplicate_ids(raw: DataFrame, k: int = 200) -> DataFrame:
             .limit(k))
 
 
-def issue_counts(raw: DataFrame) -> DataFrame:
+def issue_counts(raw: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
     """Uncapped problem counts, in two aggregation levels and no join.
 
     The first level groups by facility_id, counting rows and rows with each
     problem; the second level sums those, treating a group of two or more rows
-    with a non-NULL id as a duplicated id.
+    with a non-NULL id as a duplicated id.  ``also`` names further conditions
+    whose rows are counted in the same scan.
     """
+    also = also or {}
     flags = {name: p() for name, p in PROBLEMS.items()}
     any_problem = F.lit(False)
     for p in flags.values():
@@ -142,6 +144,7 @@ def issue_counts(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(p).alias(f"{name}_n") for name, p in flags.items()],
         F.count_if(any_problem).alias("any_n"),
+        *[F.count_if(c).alias(name) for name, c in also.items()],
     )
     dup = F.col("facility_id").isNotNull() & (F.col("n") > 1)
     zero = F.lit(0).cast("bigint")
@@ -150,6 +153,7 @@ def issue_counts(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(dup, F.col("n"))), zero).alias("duplicate_row_count"),
         *[F.coalesce(F.sum(f"{name}_n"), zero).alias(f"{name}_count") for name in flags],
         F.coalesce(F.sum(F.when(dup, F.col("n")).otherwise(F.col("any_n"))), zero).alias("total_issue_count"),
+        *[F.coalesce(F.sum(name), zero).alias(name) for name in also],
     )
 
 
@@ -177,16 +181,15 @@ def review_band_counts(raw: DataFrame) -> DataFrame:
             .orderBy(order))
 
 
+def is_filled(key: str) -> Column:
+    """A profiled field has a value: not NULL and, unless it is the id, not empty."""
+    return F.col(key).isNotNull() if key == "facility_id" else ~is_empty(F.col(key).cast("string"))
+
+
 def field_profile(raw: DataFrame, fields: list[tuple[str, str, bool]] = PROFILE_FIELDS) -> DataFrame:
     """Fill rate of each profiled field, lowest first: one aggregate, then unpivot."""
-    def filled(key: str) -> Column:
-        c = F.col(key)
-        if key == "facility_id":
-            return c.isNotNull()
-        return ~is_empty(c.cast("string"))
-
     counts = raw.agg(F.count(F.lit(1)).alias("total"),
-                     *[F.count_if(filled(key)).alias(f"f{i}") for i, (key, _, _) in enumerate(fields)])
+                     *[F.count_if(is_filled(key)).alias(f"f{i}") for i, (key, _, _) in enumerate(fields)])
     rows = F.array(*[F.struct(F.lit(key).alias("key"), F.lit(label).alias("label"),
                               F.lit(critical).alias("critical"), F.col(f"f{i}").alias("filled"))
                      for i, (key, label, critical) in enumerate(fields)])
@@ -219,19 +222,15 @@ def readiness_kpis(raw: DataFrame, fields: list[tuple[str, str, bool]] = PROFILE
     """Mean completeness as a whole percentage, issue totals, flagged rows and duplicated ids.
 
     Completeness is computed exactly in integers: the mean of the field fill
-    rates is sum(filled) / (fields x rows), rounded half up.
+    rates is sum(filled) / (fields x rows), rounded half up.  All figures come
+    from one scan.
     """
-    profile = field_profile(raw, fields)
-    n_fields = len(fields)
-    completeness = profile.agg(F.sum("filled").alias("s"), F.max("total").alias("t")).select(
-        F.when(F.col("t") > 0,
-               F.expr(f"(s * 200 + t * {n_fields}) div (t * {2 * n_fields})").cast("int")
-               ).alias("completeness_pct"))
-    counts = issue_counts(raw).select(F.col("total_issue_count").alias("total_issues"),
-                                      F.col("duplicate_id_count").alias("duplicate_ids"))
-    flagged = flagged_count(raw).select(F.col("flagged_count").alias("flagged"))
-    return completeness.crossJoin(counts).crossJoin(flagged).select(
-        "completeness_pct", "total_issues", "flagged", "duplicate_ids")
+    filled = {f"filled_{i}": is_filled(key) for i, (key, _, _) in enumerate(fields)}
+    counts = issue_counts(raw, {"rows": F.lit(True), "flagged": heavy_score() > 0, **filled})
+    percent = F.expr(f"(({' + '.join(filled)}) * 200 + rows * {len(fields)}) div (rows * {2 * len(fields)})")
+    return counts.select(F.when(F.col("rows") > 0, percent.cast("int")).alias("completeness_pct"),
+                         F.col("total_issue_count").alias("total_issues"), "flagged",
+                         F.col("duplicate_id_count").alias("duplicate_ids"))
 
 
 def ranked_alerts(alerts: DataFrame, k: int = 200) -> DataFrame:

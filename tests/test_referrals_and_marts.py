@@ -51,6 +51,35 @@ def test_facility_mart_one_row_per_id(spark, small_dir):
     assert mart.count() == ids == mart.select("facility_id").distinct().count()
     bad = mart.filter(F.col("has_icu") != F.col("icu_level").isin("Strong Evidence", "Partial Evidence"))
     assert bad.count() == 0
+    from caremap.operators.search import trust_signals
+    assert trust_signals(silver, mart).count() > 0
+
+
+def test_trust_signals_by_hand(spark):
+    from caremap.functions.patterns import TRUST_SIGNALS
+    from caremap.operators.marts import with_trust_signals
+    # Registry rows made up for the test: a usual one, one over every limit, one of junk and missing values.
+    rows = [(True, 1, 500, 250, "100", " 25 ", "5", False), (True, 9, 5000, 5000, "900", "90", "90", True),
+            (None, None, -3, None, "many", "NaN", "null", None)]
+    df = spark.createDataFrame(rows, "custom_logo_presence boolean, distinct_social_media_presence_count int, "
+                               "engagement_metrics_n_engagements int, engagement_metrics_n_followers int, "
+                               "capacity string, numberDoctors string, "
+                               "number_of_facts_about_the_organization string, affiliated_staff_presence boolean")
+    found = [[round(r[c], 4) for c in TRUST_SIGNALS] for r in with_trust_signals(df).collect()]
+    assert found == [[10, 3.3333, 5, 2.5, 5, 2.5, 0, 4.0476], [10] * 8, [0] * 8]
+
+
+def test_capability_pivot_by_hand(spark):
+    from caremap.operators.marts import capability_pivot
+    # Scores made up for the test.
+    df = spark.createDataFrame([(1, "ICU", 80.0, "Strong Evidence"), (1, "icu", 30.0, "Weak Evidence"),
+                                (1, "Surgery", 55.0, "Partial Evidence"), (2, "CT Scan", 90.0, "Strong Evidence"),
+                                (None, "ICU", 90.0, "Strong Evidence")],
+                               "facility_id bigint, capability string, confidence_score double, confidence_rating string")
+    (row,) = capability_pivot(df).collect()
+    assert {k: v for k, v in row.asDict().items() if v is not None} == {
+        "facility_id": 1, "icu_score": 80.0, "icu_level": "Strong Evidence", "surgery_score": 55.0,
+        "surgery_level": "Partial Evidence"}
 
 
 def test_no_facility_inside_the_radius_is_missed(spark):

@@ -3,17 +3,11 @@
 Join plan.  Every lookup is first reduced to one row per key, so each left
 join keeps the registry's row count.  The registry is wide (descriptions run
 to tens of kilobytes), so shuffling it once per lookup would dominate the job.
-Two plans avoid that:
-
-* When every reduced lookup is at most ``broadcast_rows`` rows (a counted,
-  proven bound), the lookups are broadcast and joined onto the registry in
-  one pipelined stage: no shuffle of the registry at all.
-* Otherwise the distinct join keys of the registry (postcode, city, name and
-  state keys) are joined to the lookups -- broadcasting those that are small
-  -- and the enriched keys are joined back to the registry once with
-  NULL-safe equality, so the wide rows move through a single shuffle.
-  Adaptive execution splits a skewed key (such as one postcode holding a large
-  share of the registry) across several tasks.
+Instead the distinct join keys of the registry (postcode, city, name and state
+keys) are joined to the lookups, and the enriched keys are joined back to the
+registry once with NULL-safe equality, so the wide rows move through a single
+shuffle.  Adaptive execution splits a skewed key (such as one postcode holding
+a large share of the registry) across several tasks.
 """
 
 from __future__ import annotations

@@ -2,11 +2,12 @@
 
 Two zstandard dictionaries are trained on labelled text: one holds the
 character sequences that are common in ordinary text, the other also those
-that set toxic text apart.  Every text is cut into windows of a few words, and
-each window is compressed with both.  A window that gets shorter with the
-toxic dictionary says things that toxic text says.  How much the best windows
-of a text gain is turned into a probability, calibrated on labelled texts that
-the dictionaries in question had not seen.
+that set toxic text apart: that it says far more often than ordinary text of
+the same kind, such as the same language.  Every text is cut into windows of a
+few words, and each window is compressed with both.  A window that gets shorter
+with the toxic dictionary says things that toxic text says.  How much the
+windows of a whole text gain is turned into a probability, calibrated on
+labelled texts that the dictionaries in question had not seen.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 
 from caremap.tables import read_table
 
-#: Bytes in a character sequence, words in a window.
-SEQUENCE, WINDOW = 5, 8
+#: Bytes in a character sequence, words in a window.  From 64 bytes on, zstandard codes a window's letters by their
+#: frequency, which would drown the gains.
+SEQUENCE, WINDOW = 5, 4
 #: Bytes of common sequences that both dictionaries hold.
 COMMON_BYTES = 1000
+#: Kinds of text that are told apart, and how often one text counts for a sequence at most.
+KINDS, REPEATS = 8, 3
 
 
 def folded(text: str | None) -> bytes:
@@ -34,39 +38,75 @@ def folded(text: str | None) -> bytes:
     return f" {' '.join((text or '').lower().split())} ".encode("utf-8", "surrogatepass")
 
 
-def sequences(text: bytes) -> np.ndarray:
-    """Distinct byte sequences of a folded text that don't run across words, as integers."""
+def sequences(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct byte sequences of a folded text that don't run across words, as integers, and how often each occurs."""
     b = np.frombuffer(text, "u1")
     n = len(b) - SEQUENCE + 1
     if n < 1:
-        return np.empty(0, "u8")
+        return np.empty(0, "u8"), np.empty(0, "i8")
     code, inside = np.zeros(n, "u8"), np.ones(n, bool)
     for i in range(SEQUENCE):
         code = code << np.uint64(8) | b[i:i + n]
         if 0 < i < SEQUENCE - 1:
             inside &= b[i:i + n] != 32
-    return np.unique(code[inside])
+    return np.unique(code[inside], return_counts=True)
 
 
-Counts = tuple[np.ndarray, np.ndarray, int]
+@dataclass(frozen=True)
+class Counts:
+    """Sequences in order, how many texts hold each, how often it occurs in them, and the size of all texts."""
+    keys: np.ndarray
+    holders: np.ndarray
+    times: np.ndarray
+    texts: int
+    words: int
+
+    def times_of(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.times[at], 0)
 
 
 def merged(parts: list[Counts]) -> Counts:
-    """Sum of counts: sequences, how many texts hold each, and the number of texts."""
-    keys, place = np.unique(np.concatenate([k for k, _, _ in parts]), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([c for _, c, _ in parts]), len(keys))
-    return keys, counts, sum(n for _, _, n in parts)
+    """Sum of counts."""
+    keys, place = np.unique(np.concatenate([p.keys for p in parts]), return_inverse=True)
+    holders, times = [np.bincount(place, np.concatenate(c), len(keys))
+                      for c in ([p.holders for p in parts], [p.times for p in parts])]
+    return Counts(keys, holders, times, sum(p.texts for p in parts), sum(p.words for p in parts))
 
 
 def counted(texts: list[bytes]) -> Counts:
-    """How many of the texts hold each sequence, merged in steps to bound memory."""
-    total = np.empty(0, "u8"), np.empty(0), 0
+    """Counts of all sequences of the texts, merged in steps to bound memory."""
+    total = Counts(np.empty(0, "u8"), np.empty(0), np.empty(0), 0, 0)
     for i in range(0, len(texts), 400):
-        found = [sequences(t) for t in texts[i:i + 400]]
-        total = merged([total, *[(k, np.ones(len(k)), 1) for k in found]])
+        found = [(*sequences(t), len(t.split())) for t in texts[i:i + 400]]
+        total = merged([total, *[Counts(k, np.ones(len(k)), np.minimum(n, REPEATS), 1, w) for k, n, w in found]])
     return total
 
 
+def kinds_of(texts: list[bytes]) -> list[int]:
+    """A number below ``KINDS`` for each text, the same for texts that share their common sequences (k-means)."""
+    total = counted(texts)
+    common = np.sort(total.keys[np.argsort(-total.holders, kind="stable")[:COMMON_BYTES // 2]])
+    if not len(common):
+        return [0] * len(texts)
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.maximum(1e-9, np.sqrt((rows ** 2).sum(axis=1, keepdims=True)))
+
+    x = unit(np.array([np.isin(common, sequences(t)[0], assume_unique=True) for t in texts], float))
+    centres = x[[np.argmin(x @ x.mean(axis=0))]]
+    while len(centres) < KINDS:
+        centres = np.vstack([centres, x[np.argmin((x @ centres.T).max(axis=1))]])
+    for _ in range(15):
+        kind = np.argmax(x @ centres.T, axis=1)
+        centres = unit(np.array([x[kind == k].sum(axis=0) if (kind == k).any() else centres[k] for k in range(KINDS)]))
+    # Kinds that are much alike are one: a few common marks must not make a kind of their own.
+    same = np.argmax(centres @ centres.T >= 0.7, axis=1)
+    return same[np.argmax(x @ centres.T, axis=1)].tolist()
+
+
 def chained(weights: dict[bytes, float]) -> bytes:
     """Dictionary content: sequences that overlap are joined, the weightiest come last, where they are cheapest."""
     left, after, before = dict(weights), {}, {}
@@ -91,23 +131,31 @@ def chained(weights: dict[bytes, float]) -> bytes:
     return b"".join(reversed(pieces))
 
 
-def train_dictionaries(toxic: Counts, ordinary: Counts, lift: float = 10.0) -> tuple[bytes, bytes]:
+def train_dictionaries(toxic: list[Counts], ordinary: list[Counts], lift: float = 6.0, evidence: float = 15.0,
+                       prior_words: int = 1000) -> tuple[bytes, bytes]:
     """Content of the ordinary dictionary and of the part that the toxic one adds.
 
-    A sequence is added if at least three toxic texts and a hundredth of them
-    hold it, and ``lift`` times the share of ordinary ones.
+    Both lists have the counts of each kind of text.  A sequence is added if in
+    some kind the toxic texts say it ``lift`` times as often per word as the
+    ordinary ones do, and so many of them hold it that chance would explain it
+    with a likelihood of exp(-``evidence``) at most, compared with a real
+    difference.  How often ordinary texts say it is smoothed with
+    ``prior_words`` words of all kinds.
     """
-    keys, counts, texts = ordinary
-    top = np.argsort(-counts, kind="stable")[:COMMON_BYTES // 2]
-    common = chained(dict(zip(as_bytes(keys[top]), counts[top].tolist(), strict=True)))[-COMMON_BYTES:]
-    special, seen, toxic_texts = toxic
-    elsewhere = np.zeros(len(special))
-    if len(keys):
-        at = np.minimum(np.searchsorted(keys, special), len(keys) - 1)
-        elsewhere = np.where(keys[at] == special, counts[at], 0)
-    good = ((seen >= max(3, 0.01 * toxic_texts))
-            & (seen / max(1, toxic_texts) >= lift * (elsewhere + 0.5) / (texts + 1)))
-    return common, chained(dict(zip(as_bytes(special[good]), seen[good].tolist(), strict=True)))
+    usual = merged(ordinary)
+    special: dict[bytes, float] = {}
+    for bad, plain in zip(toxic, ordinary, strict=True):
+        prior = prior_words * usual.times_of(bad.keys) / max(1, usual.words)
+        expected = max(1, bad.words) * (plain.times_of(bad.keys) + 0.5 + prior) / (plain.words + prior_words)
+        # A sequence seldom comes alone in a text, so each text that holds it counts as one observation.
+        times = np.maximum(bad.times, 1)
+        sure = bad.holders * (np.log(times / expected) - 1 + expected / times)
+        good = (bad.times >= lift * expected) & (sure >= evidence)
+        for s, n in zip(as_bytes(bad.keys[good]), bad.holders[good].tolist(), strict=True):
+            special[s] = special.get(s, 0) + n
+    top = np.argsort(-usual.holders, kind="stable")[:COMMON_BYTES // 2]
+    common = {s: n for s, n in zip(as_bytes(usual.keys[top]), usual.holders[top].tolist(), strict=True) if s not in special}
+    return chained(common)[-COMMON_BYTES:], chained(special)
 
 
 def as_bytes(sequence_codes: np.ndarray) -> list[bytes]:
@@ -129,7 +177,7 @@ def compressors(common: bytes, special: bytes) -> tuple[zstandard.ZstdCompressor
 
 
 def gains(text: bytes, common: bytes, special: bytes) -> tuple[float, float, float]:
-    """Bytes that the best and the two best windows gain, and the logarithm of the number of windows.
+    """Bytes gained per window, and the logarithms of all bytes gained and of the number of windows.
 
     Every window opens with a phrase that both dictionaries know: zstandard
     stores a short text as it is unless it saves a few bytes, which would hide
@@ -138,8 +186,9 @@ def gains(text: bytes, common: bytes, special: bytes) -> tuple[float, float, flo
     plain, toxic = compressors(common, special)
     words, opening = text.split(), common[-48:] + b" "
     windows = [opening + b" ".join(words[i:i + WINDOW]) + b" " for i in range(0, len(words), WINDOW)]
-    gained = sorted((len(plain.compress(w)) - len(toxic.compress(w)) for w in windows), reverse=True)
-    return (*[float(sum(gained[:k])) for k in (1, 2)], float(np.log1p(len(windows))))
+    gained = sum(max(0, len(plain.compress(w)) - len(toxic.compress(w))) for w in windows)
+    # Four more windows without a gain keep one mark in a very short text from deciding alone.
+    return gained / (len(windows) + 4), float(np.log1p(gained)), float(np.log1p(len(windows)))
 
 
 @dataclass(frozen=True)
@@ -170,11 +219,15 @@ def calibrated(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float,
 def fit(texts: list[str | None], toxic: list[int], folds: int = 5) -> ToxicityModel:
     """Train on labelled texts; each fold is scored with dictionaries from the others to calibrate."""
     rows = [(t, y, zlib.crc32(t) % folds) for t, y in {folded(t): y for t, y in zip(texts, toxic, strict=True)}.items()]
-    counts = {(f, y): counted([t for t, k, g in rows if (g, k) == (f, y)]) for f in range(folds) for y in (0, 1)}
+    parts: dict[tuple[int, int, int], list[bytes]] = {
+        (f, y, k): [] for f in range(folds) for y in (0, 1) for k in range(KINDS)}
+    for (t, y, f), k in zip(rows, kinds_of([t for t, _, _ in rows]), strict=True):
+        parts[f, y, k].append(t)
+    counts = {part: counted(found) for part, found in parts.items()}
 
     def trained(without: int | None) -> tuple[bytes, bytes]:
-        return train_dictionaries(*[merged([c for (f, k), c in counts.items() if k == y and f != without])
-                                    for y in (1, 0)])
+        return train_dictionaries(*[[merged([counts[f, y, k] for f in range(folds) if f != without])
+                                     for k in range(KINDS)] for y in (1, 0)])
 
     others = [trained(f) for f in range(folds)]
     x = np.array([gains(t, *others[f]) for t, _, f in rows]).reshape(-1, 3)

@@ -31,6 +31,7 @@ ANY = re.compile(r"[0-9@]")
 #: Words next to each other that all hold a digit or an at sign.
 TOKEN = re.compile(r"(?<!\S)\S++")
 EDGES = ".,;:!?()[]{}<>\"'|*#$&%"
+LINE_BREAKS = "\n\v\f\r\x1c\x1d\x1e\x85\u2028\u2029"
 
 
 def luhn(digits: str) -> bool:
@@ -66,25 +67,35 @@ def known_shapes(text: str) -> list[tuple[int, int, int]]:
 
 
 def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Start and end of runs of words with digits or at signs, at least five characters, apart from known values."""
+    """Start and end of runs of words with digits or at signs, at least five characters, apart from known values.
+
+    A run ends at a line break and where a known value begins or ends.
+    """
     if not ANY.search(text):
         return []
     runs: list[list[int]] = []
+    i = 0
     for m in TOKEN.finditer(text):
-        if ANY.search(m[0]):
-            start = m.start() + len(m[0]) - len(m[0].lstrip(EDGES))
-            end = m.end() - (len(m[0]) - len(m[0].rstrip(EDGES)))
-            if runs and runs[-1][1] + 1 == start:
+        if not ANY.search(m[0]):
+            continue
+        at, pieces = m.start(), []
+        while i < len(known) and known[i][2] <= at:
+            i += 1
+        j = i
+        while j < len(known) and known[j][0] < m.end():
+            pieces.append((at, known[j][0]))
+            at = max(at, known[j][2])
+            j += 1
+        for first, last in [*pieces, (at, m.end())]:
+            piece = text[first:last] if first < last else ""
+            start, end = first + len(piece) - len(piece.lstrip(EDGES)), first + len(piece.rstrip(EDGES))
+            if start >= end or not ANY.search(piece):
+                continue
+            if runs and runs[-1][1] + 1 == start and text[start - 1] not in LINE_BREAKS:
                 runs[-1][1] = end
             else:
                 runs.append([start, end])
-    out, i = [], 0
-    for start, end in runs:
-        while i < len(known) and known[i][2] <= start:
-            i += 1
-        if end - start >= 5 and not any(s < end and e > start for s, _, e in known[i:i + 8]):
-            out.append((start, end))
-    return out
+    return [(start, end) for start, end in runs if end - start >= 5]
 
 
 def patterns_around(text: str, start: int, end: int) -> list[str]:

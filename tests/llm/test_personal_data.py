@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from caremap.llm.personal_data import document_personal_data, known_shapes, listed, luhn, personal_data
+from caremap.llm.personal_data import document_personal_data, known_shapes, listed, luhn, other_identifiers, personal_data
 
 SHAPES = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
           "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -49,3 +49,13 @@ def test_context_reveals_other_identifiers(texts):
     found = {r.id: r.s for r in personal_data(texts([*rows, None, ""])).select("id", listed("spans").alias("s")).collect()}
     assert found[21] == "phone:18:30" and found[1] == "phone:18:32" and found[23] == "" and len(found) == 25
     assert personal_data(texts(rows).filter("false")).count() == 0
+
+
+def test_identifiers_next_to_known_values(texts):
+    """Made-up numbers and addresses."""
+    rows = [f"please call me on +49 30 12345{i:02d} today" for i in range(20)]
+    rows += ["please call me on 030 99887766 jane@x.com", "please call me on 030 99887766\n12345 items"]
+    found = {r.id: r.s for r in personal_data(texts(rows)).select("id", listed("spans").alias("s")).collect()}
+    assert found[21] == "phone:18:30,email:31:41" and found[22] == "phone:18:30"
+    text = "55512345;a@b.co/77712345 1.2.3.4"
+    assert [text[s:e] for s, e in other_identifiers(text, known_shapes(text))] == ["55512345", "/77712345"]

@@ -7,7 +7,8 @@ are the labelled examples for the others.  Per host, path segments that vary
 that many URLs share one template.  The templates form a tree; a branch whose
 labels look statistically like its parent's is merged with it.  A URL that no
 rule fits is blocked if the smoothed share of blocked examples in its branch
-reaches a threshold.
+reaches a threshold; what a rule says of one part of a host decides nothing
+about parts without examples, which are allowed.
 """
 
 from __future__ import annotations
@@ -65,8 +66,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     ``rare_share`` of them.  A branch is merged with its parent (the template
     without its last segment) unless its share of blocked examples differs by
     more than ``similar`` standard errors.  Shares are smoothed with
-    ``prior_weight`` examples at the parent's share, and at the host's top
-    with the whole table's.
+    ``prior_weight`` examples at the parent's share, and the parent's with as
+    many at half of ``block_at``, so that a branch without examples is allowed.
 
     NULL URLs and those without ``://`` have empty host and path and are
     judged as the host '' is; rows that occur repeatedly are judged alike; an
@@ -95,12 +96,9 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     parent_of = F.expr("slice(steps, 1, greatest(size(steps) - 1, 0))")
     branches = leaf.groupBy("host", "steps").agg(blocked, labelled).withColumn("parent", parent_of)
     parents = branches.groupBy("host", "parent").agg(F.sum("bad").alias("p_bad"), F.sum("n").alias("p_n"))
-    overall = branches.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("base"))
-    tops = branches.groupBy("host").agg(F.sum("bad").alias("h_bad"), F.sum("n").alias("h_n"))
     k = F.lit(prior_weight)
-    scored = (branches.join(parents, ["host", "parent"]).join(tops, "host").crossJoin(overall)
-              .withColumn("h_share", (F.col("h_bad") + k * F.col("base")) / (F.col("h_n") + k))
-              .withColumn("p_share", (F.col("p_bad") + k * F.col("h_share")) / (F.col("p_n") + k))
+    scored = (branches.join(parents, ["host", "parent"])
+              .withColumn("p_share", (F.col("p_bad") + k * F.lit(block_at / 2)) / (F.col("p_n") + k))
               .withColumn("error", F.sqrt(F.col("p_share") * (1 - F.col("p_share")) / F.greatest("n", F.lit(1))))
               .withColumn("own", F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - F.col("p_share"))
                           > F.lit(similar) * F.col("error"))

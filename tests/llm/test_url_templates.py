@@ -30,5 +30,11 @@ def test_unruled_urls_follow_their_branch(spark):
     assert found[80] == ("block", "/x/*") and found[81] == ("allow", "/y/*") and len(found) == 83
 
 
+def test_parts_of_a_host_without_examples_are_allowed(spark):
+    urls = [f"http://www.example.com/{part}/{i}" for part in ("de", "en", "fr") for i in range(40)]
+    found = judged(spark, [*urls, "http://www.example.com/about"])
+    assert [r[3] for r in found] == ["block"] * 40 + ["allow"] * 81
+
+
 def test_an_empty_table(spark):
     assert judged(spark, []) == []

@@ -87,28 +87,27 @@ def possible(percent: int) -> str:
             f" and l.n - ({unlike.format('l', 'r')}) >= {need} and r.n - ({unlike.format('r', 'l')}) >= {need}")
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id and line (from 0) of every line that has an earlier match.
 
-    Lines with fewer than ``min_words`` distinct words are left alone: they
-    recur by chance.  NULL and empty texts have no such lines; ids must be
-    unique; an empty table gives an empty result.
+    Lines without words are left alone.  NULL and empty texts have no others;
+    ids must be unique; an empty table gives an empty result.
     """
     ranks = rarity(exploded_lines(docs, id_col, text_col))
     counted = (exploded_lines(docs, id_col, text_col).withColumn("words", words_of(F.col("text"))).drop("text")
                .withColumn("n", F.size("words")))
     prefix = F.expr(f"n - (n * {percent} + 99) div 100 + 1").cast("int")
-    # Short lines go after the write: a filter before it would make Spark split every line twice.
+    # Blank lines go after the write: a filter before it would make Spark split every line twice.
     lines = stored(counted.withColumn("sorted", by_rarity("words", ranks)).select(
         "id", "line", "n", F.xxhash64("sorted").alias("mark"), bitmap("words", 0).alias("low"),
         bitmap("words", 1).alias("high"),
         F.transform(F.slice("sorted", F.lit(1), prefix), word_only).alias("prefix")), "line-words"
-    ).filter(F.col("n") >= min_words)
+    ).filter("n > 0")
     first = F.min_by(F.struct("id", "line", "prefix"), F.struct("id", "line"))
     distinct = stored(lines.groupBy(*SAME).agg(first.alias("first")).select(*SAME, "first.*"), "distinct-lines")
     # Both sides of the joins below use the same columns in the order of the files, so that Spark shuffles them once.
-    filed = distinct.select(*SAME, F.posexplode("prefix").alias("place", "word"))
+    # Lines of so few words that one more or less makes them unlike can only equal others, which is settled already.
+    filed = distinct.filter(f"n * {100 - percent} >= {percent}").select(*SAME, F.posexplode("prefix").alias("place", "word"))
     some = (filed.alias("l").join(filed.alias("r"), F.expr(
         f"l.word = r.word and l.mark != r.mark and {possible(percent)}"), "left_semi").select("mark").distinct())
     some = stored(distinct.join(some, "mark", "left_semi").select("id", "line"), "lines-with-partners")

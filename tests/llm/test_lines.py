@@ -10,7 +10,7 @@ def tokens(line):
 
 def by_brute_force(rows):
     lines = [((i, n), tokens(x)) for i, t in rows for n, x in enumerate((t or "").split("\n"))]
-    lines = sorted((k, s) for k, s in lines if len(s) >= 5)
+    lines = sorted((k, s) for k, s in lines if s)
     holders, out = {}, set()
     for n, (key, s) in enumerate(lines):
         near = {m for w in s for m in holders.get(w, ())}
@@ -46,5 +46,11 @@ def test_odd_texts_and_the_cut_text(texts):
     docs = texts(rows).selectExpr("*", "1 as id", "2 as line", "3 as n", "4 as word")
     kept = without_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert [r.text for r in kept.orderBy("doc_id").collect()] == [*rows[:4], "new", "one\ntwo", ""]
+    assert [r.text for r in kept.orderBy("doc_id").collect()] == [
+        *rows[:3], "a b c d e\nshort", "new", "one\ntwo", ""]
     assert without_repeated_lines(docs.filter("false")).count() == 0
+
+
+def test_short_lines_and_lines_without_spaces(texts):
+    rows = ["All rights reserved.\n版权所有不得转载\n\na b c d", "new\nall rights  reserved.\n\n版权所有不得转载", "a b c d e\na b c"]
+    assert found(repeated_lines(texts(rows))) == {(2, 1), (2, 3), (3, 0)} == by_brute_force(list(enumerate(rows, 1)))

@@ -50,10 +50,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
 
 
 def mix_plan(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-             seed: int = 7, cut_documents: bool = True, **shares) -> DataFrame:
+             seed: int = 7, cut_documents: bool = True, carried: tuple[str, ...] = (), **shares) -> DataFrame:
     """How many words the mix takes of each row of ``docs``.
 
-    Returns id, size, source_size, target (its source's) and taken.  With
+    Returns id, size, source_size, target (its source's) and taken, and the
+    ``carried`` columns of ``docs`` in a struct ``row`` if there are any.  With
     ``cut_documents`` one document per source may be taken in part, so that
     every source meets its target to the word; without it that document is
     taken whole if at least half of it fits.  The same rows and seed give the
@@ -63,7 +64,8 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     source of their own; rows that occur repeatedly count each time; an empty
     table gives an empty plan.
     """
-    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+    row = [F.struct(*[docs[c] for c in carried]).alias("row")] if carried else []
+    sized = stored(docs.select(*row, F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                word_count(F.col(text_col)).alias("size"))
                    .withColumn("draw", F.xxhash64(F.lit(seed), "id", "size"))
                    .withColumn("slice", F.pmod("draw", F.lit(SLICES)).cast("int")), "mix-sizes")
@@ -83,21 +85,20 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     if not cut_documents:
         part = F.when(part * 2 >= F.col("size"), F.col("size")).otherwise(F.lit(0))
     return (rows.withColumn("whole", whole)
-            .select("id", "size", "source_size", "target", (F.col("whole") * F.col("size") + part).alias("taken")))
+            .select(*["row"][:len(row)], "id", "size", "source_size", "target", (F.col("whole") * F.col("size") + part).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                     seed: int = 7, **shares) -> DataFrame:
     """The mix itself: ``docs`` with each row repeated as often as the plan takes it.
 
-    Documents are taken whole, and those without words once.  ``id_col`` must be unique.
+    Documents are taken whole, and those without words once.  Rows without an
+    id and rows that occur repeatedly are taken like any other.
     """
-    plan = mix_plan(docs, id_col, source_col, text_col, seed, cut_documents=False, **shares)
+    plan = mix_plan(docs, id_col, source_col, text_col, seed, cut_documents=False, carried=tuple(docs.columns), **shares)
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("taken") / F.col("size")).cast("int")
-    times = plan.select(F.col("id").alias("_id"), copies.alias("_copies")).filter("_copies > 0")
-    rows = docs.join(times, F.col(id_col) == F.col("_id"))
-    return (rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    return (plan.withColumn("copies", copies).filter("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

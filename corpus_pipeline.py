@@ -28,9 +28,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    gone = near_documents.near_duplicates(docs).filter("not kept").select(F.col("id").alias("_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("_id"), "left_anti")
+    """One document of each group of near duplicates, and one of each set of equal rows."""
+    # Documents without an id get one from their content, above all usual ids, so that those with an id are kept first.
+    own = F.xxhash64(*docs.columns).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", own))
+    gone = near_documents.near_duplicates(keyed, id_col="_key").filter("not kept").select(F.col("id").alias("_id"))
+    return keyed.join(gone, F.col("_key") == F.col("_id"), "left_anti").dropDuplicates().drop("_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

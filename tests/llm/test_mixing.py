@@ -53,3 +53,9 @@ def test_the_mix_repeats_whole_documents(texts):
     assert {r["count"] for r in mixed.groupBy("doc_id").count().collect()} <= {1, 2}
     words = mixed.select(F.sum(F.size(F.split(F.trim("text"), " ")))).first()[0]
     assert abs(words - 1.5 * sum(i % 7 + 1 for i in range(60))) <= 14
+
+
+def test_the_mix_holds_rows_without_id_and_repeated_rows(texts):
+    rows = [(None, "a b", "a"), (None, "c d", "a"), (3, "x y", "a"), (3, "x y", "a"), (4, None, None)]
+    mixed = mixed_documents(texts(rows), share=1.0)
+    assert sorted(map(tuple, mixed.collect()), key=str) == sorted(rows, key=str)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from caremap.operators.cleaning import seed_copy
 from caremap.session import new_workspace
-from caremap.sources.sinks import write_and_reload
+from caremap.sources.sinks import write_and_reload, write_table
+from caremap.streaming import bursts, parts, sync
 from caremap.streaming import changes as ops
-from caremap.streaming.sync import sync_table
-from caremap.tables import REGISTRY, REGISTRY_CHANGES, read_table, table_path
+from caremap.tables import ALERTS, REGISTRY, REGISTRY_CHANGES, read_table, table_path
 
 log = logging.getLogger("caremap")
+KEY = ["unique_id"]
 
 
 def seed_registry_copy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,10 +35,11 @@ def registry_changes_since(spark: SparkSession, tables_dir: str, since_version:
     return ops.read_changes(read_table(spark, tables_dir, REGISTRY_CHANGES), since_version, drop_preimages)
 
 
-def _log_ties(changes: DataFrame) -> None:
-    n = ops.tied_keys(changes, ["unique_id"]).count()
+def _report_ties(tied: DataFrame, path: str) -> None:
+    """Write every tied key to a table of its own and say how many there are."""
+    n = write_table(tied, path)
     if n:
-        log.warning("change feed: %d keys have two different rows tying for their last event", n)
+        log.warning("change feed: different rows tie for %d keys; they are listed in %s", n, path)
 
 
 def apply_registry_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -46,30 +48,63 @@ def apply_registry_changes(spark: SparkSession, tables_dir: str, out_dir: str |
 
     The registry's ``unique_id`` is not unique, so its feed can hold two
     different rows for one key at the same commit.  By default the greatest of
-    them is kept and the tied keys are counted in the log; ``on_tie="fail"``
-    makes such a feed an error instead.
+    them is kept; ``on_tie="fail"`` makes such a feed an error instead.  The
+    table ``tied_keys`` beside the copy lists every such key.
     """
+    out = out_dir or new_workspace(spark, "registry-copy")
     changes = read_table(spark, tables_dir, REGISTRY_CHANGES)
-    _log_ties(changes)
-    merged = ops.apply_changes(changes, ["unique_id"], on_tie=on_tie)
-    path = f"{out_dir or new_workspace(spark, 'registry-copy')}/merged"
-    return write_and_reload(merged, path)
+    last = write_and_reload(ops.merged_events(changes, KEY, on_tie=on_tie), f"{out}/last_events")
+    _report_ties(ops.tied_keys(last, KEY), f"{out}/tied_keys")
+    return write_and_reload(ops.current_state(last, KEY), f"{out}/merged")
+
+
+def registry_copy_at_version(spark: SparkSession, tables_dir: str, version: int = 100) -> DataFrame:
+    """The copy as of a commit version, whatever was committed later."""
+    changes = read_table(spark, tables_dir, REGISTRY_CHANGES).filter(F.col("_commit_version") <= version)
+    return ops.apply_changes(changes, KEY, on_tie="greatest")
+
+
+def registry_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return every state each record has had, with the versions and times between which it was valid."""
+    path = f"{out_dir or new_workspace(spark, 'registry-copy')}/history"
+    return write_and_reload(ops.history(read_table(spark, tables_dir, REGISTRY_CHANGES), KEY), path)
+
+
+def alert_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the record behind each alert since the day it was raised."""
+    alerts, registry, changes = (read_table(spark, tables_dir, t) for t in (ALERTS, REGISTRY, REGISTRY_CHANGES))
+    concerned = (alerts.select("facility_id", "alert_type", "detected_date").distinct()
+                 .join(registry.select("facility_id", "unique_id").distinct(), "facility_id"))
+    return ops.followed_up(concerned, changes, KEY, "detected_date")
 
 
 def sync_registry_stream(spark: SparkSession, tables_dir: str, sync_dir: str | None = None,
                          on_tie: str = "greatest") -> DataFrame:
     """Drain the change files as a stream into the copy (one triggered run) and return it.
 
-    Ties between different rows for one key are handled as in
+    Ties between different rows for one key are handled and reported as in
     ``apply_registry_changes``.
     """
     source = table_path(tables_dir, REGISTRY_CHANGES)
     changes = read_table(spark, tables_dir, REGISTRY_CHANGES)
     root = sync_dir or new_workspace(spark, "registry-sync")
-    base = changes.filter(F.col("_commit_version") == 0)
-    _log_ties(changes)
-    return sync_table(spark, source, changes.schema, root, ["unique_id"], "triggered", base_events=base,
-                      on_tie=on_tie)
+    copy = sync.sync_table(spark, source, changes.schema, root, KEY, "triggered", on_tie=on_tie,
+                           base_events=changes.filter(F.col("_commit_version") == 0))
+    _report_ties(sync.tied_keys(spark, root), f"{root}/tied_keys")
+    return copy
+
+
+def change_bursts(spark: SparkSession, tables_dir: str, sync_dir: str | None = None, gap_days: float = 7,
+                  min_changes: int = 2) -> DataFrame:
+    """Periods in which one record keeps changing, found as changes arrive.
+
+    Drains the change files that arrived since the last run with the same
+    ``sync_dir`` and returns the bursts of all changes so far.
+    """
+    root = sync_dir or new_workspace(spark, "change-bursts")
+    schema = read_table(spark, tables_dir, REGISTRY_CHANGES).schema
+    sync.drain(sync.stream_changes(spark, table_path(tables_dir, REGISTRY_CHANGES), schema), root, bursts.remember(root, KEY))
+    return bursts.bursts(parts.state(spark, root), KEY, gap_days, min_changes)
 
 
 def change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +156,43 @@ SELECT _commit_version, min(_commit_timestamp) AS commit_time,
   count(DISTINCT unique_id) FILTER (WHERE _change_type = 'delete') AS deletes,
   count(*) AS events
 FROM (SELECT DISTINCT * FROM registry_changes) GROUP BY _commit_version ORDER BY _commit_version"""
+
+REGISTRY_COPY_AT_VERSION_SQL = APPLY_REGISTRY_CHANGES_SQL.replace("WHERE _change_type", "WHERE _commit_version <= 100 AND _change_type")
+
+_NEWEST = f"""_commit_version DESC, _commit_timestamp DESC, {_RANK} DESC, {", ".join(f"{c} DESC NULLS LAST" for c in _PAYLOAD)}"""
+
+REGISTRY_HISTORY_SQL = f"""
+WITH last AS (SELECT * FROM registry_changes WHERE _change_type <> 'update_preimage'
+              QUALIFY row_number() OVER (PARTITION BY unique_id, _commit_version ORDER BY {_NEWEST}) = 1),
+spans AS (SELECT *, lead(_commit_version) OVER w AS valid_to, lead(_commit_timestamp) OVER w AS to_time
+          FROM last WINDOW w AS (PARTITION BY unique_id ORDER BY _commit_version))
+SELECT unique_id, _commit_version AS valid_from, valid_to, _commit_timestamp AS from_time, to_time, {", ".join(_PAYLOAD)}
+FROM spans WHERE _change_type <> 'delete'"""
+
+ALERT_FOLLOWUP_SQL = f"""
+WITH concerned AS (SELECT DISTINCT a.facility_id, a.alert_type, a.detected_date, f.unique_id
+                   FROM anomaly_alerts a JOIN facility_records f ON a.facility_id = f.facility_id),
+events AS (SELECT * FROM registry_changes WHERE _change_type <> 'update_preimage'),
+before AS (SELECT c.*, e.* EXCLUDE (unique_id) FROM concerned c JOIN events e ON c.unique_id = e.unique_id
+             AND e._commit_timestamp < CAST(c.detected_date + INTERVAL 1 DAY AS TIMESTAMPTZ)
+           QUALIFY row_number() OVER (PARTITION BY c.facility_id, alert_type, detected_date, c.unique_id ORDER BY {_NEWEST}) = 1),
+now AS (SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY {_NEWEST}) = 1),
+pairs AS (SELECT b.facility_id, b.alert_type, b.detected_date, b.unique_id, b._commit_version AS version_then,
+                 n._change_type = 'delete' AS gone,
+                 list_sort(list_filter([{", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _PAYLOAD)}],
+                                       lambda x: x IS NOT NULL)) AS changed
+          FROM before b JOIN now n ON b.unique_id = n.unique_id WHERE b._change_type <> 'delete')
+SELECT facility_id, alert_type, detected_date, unique_id, version_then,
+  CASE WHEN gone THEN 'removed' WHEN len(changed) > 0 THEN 'changed' ELSE 'unchanged' END AS outcome,
+  CASE WHEN gone THEN [] ELSE changed END AS changed_columns
+FROM pairs"""
+
+CHANGE_BURSTS_SQL = """
+WITH events AS (SELECT DISTINCT * FROM registry_changes WHERE _change_type <> 'update_preimage'),
+starts AS (SELECT *, coalesce(_commit_timestamp - lag(_commit_timestamp) OVER w >= INTERVAL 7 DAY, true) AS fresh
+           FROM events WINDOW w AS (PARTITION BY unique_id ORDER BY _commit_timestamp)),
+numbered AS (SELECT *, sum(CAST(fresh AS INT)) OVER (PARTITION BY unique_id ORDER BY _commit_timestamp
+                                                      RANGE UNBOUNDED PRECEDING) AS burst FROM starts)
+SELECT unique_id, min(_commit_timestamp) AS burst_start, max(_commit_timestamp) AS burst_end, count(*) AS changes,
+  count(*) FILTER (WHERE _change_type = 'delete') AS deletes
+FROM numbered GROUP BY unique_id, burst HAVING count(*) >= 2"""

@@ -1,21 +1,12 @@
 """Structured Streaming sync of a table copy from change files.
 
 Each micro-batch merges its events into the remembered last event per key
-(deletes kept as tombstones) and writes two outputs under the sync folder:
-
-* ``state/batch=<id>`` -- last event per key, the merge state;
-* ``copy/batch=<id>``  -- the copy's rows (non-deleted keys).
-
-A batch's outputs are complete once Spark's commit marker (``_SUCCESS``) is in
-``copy/batch=<id>``; readers take the highest such batch, so publishing is
-atomic.  A replayed batch recomputes from the state of the batch before it and
-overwrites its own folders, so replays change nothing.  The stream's
-checkpoint records which files were processed, so a stopped run resumes
-without loss or double application.
-
-Scale note: each batch rewrites the whole state.  That is linear in the
-table per batch; bucketing the state by key hash and rewriting only touched
-buckets would make batches proportional to their changes.
+(deletes kept as tombstones).  The state lies in parts by a hash of the key; a
+batch rewrites only the parts whose keys it has and publishes them all at once
+(see ``parts``).  The copy is the published state without its tombstones, so
+there is nothing else to keep in step.  The stream's checkpoint records which
+files were processed: a stopped run resumes without loss, and a batch that was
+published before the stop is not applied again.
 """
 
 from __future__ import annotations
@@ -24,70 +15,44 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremap.streaming.changes import current_state, last_events
+from caremap.streaming import changes, parts
 
 log = logging.getLogger("caremap")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _committed_batches(spark: SparkSession, root: str, folder: str) -> list[int]:
-    fs, base = _fs(spark, f"{root}/{folder}")
-    if not fs.exists(base):
-        return []
-    out = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("batch="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def published_copy(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
+    """The copy as of a published batch, by default the last one."""
+    found = parts.manifest(spark, root, batch)
+    if found is None:
+        raise RuntimeError(f"no published copy under {root}")
+    return changes.current_state(parts.state(spark, root, found["batch"]), found["keys"])
 
 
-def published_copy(spark: SparkSession, root: str) -> DataFrame:
-    """The copy as of the last published batch."""
-    batches = _committed_batches(spark, root, "copy")
-    if not batches:
-        raise RuntimeError(f"no published copy under {root}")
-    return spark.read.parquet(f"{root}/copy/batch={batches[-1]}")
+def tied_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys for which different rows tied in the base snapshot or for the last event, over all batches."""
+    return changes.tied_keys(parts.state(spark, root), parts.manifest(spark, root)["keys"])
 
 
-def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    earlier = [b for b in _committed_batches(spark, root, "state") if b < batch_id]
-    if not earlier:
-        return None
-    return spark.read.parquet(f"{root}/state/batch={earlier[-1]}")
+def _merge(on_tie: str):
+    return lambda rows, by: changes.last_events(rows, by, on_tie)
 
 
 def seed_state(spark: SparkSession, root: str, base_events: DataFrame, keys: list[str], on_tie: str = "fail") -> None:
-    """Write the base snapshot as the state and copy of batch -1."""
-    state = last_events(base_events, keys, on_tie)
-    state.write.mode("overwrite").parquet(f"{root}/state/batch=-1")
-    stored = spark.read.parquet(f"{root}/state/batch=-1")
-    current_state(stored, keys).write.mode("overwrite").parquet(f"{root}/copy/batch=-1")
+    """Publish the base snapshot as batch -1."""
+    parts.merge_into_state(root, -1, changes.base_snapshot(base_events, keys, on_tie), keys, _merge(on_tie))
 
 
 def merge_batch(spark: SparkSession, root: str, keys: list[str], on_tie: str = "fail"):
-    """The ``foreachBatch`` function: merge one micro-batch and publish its copy."""
+    """The ``foreachBatch`` function: merge one micro-batch and publish the new state."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_state(spark, root, batch_id)
-        events = batch if prev is None else batch.unionByName(prev.select(*batch.columns))
-        state = last_events(events, keys, on_tie)
-        state.write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
-        stored = spark.read.parquet(f"{root}/state/batch={batch_id}")
-        current_state(stored, keys).write.mode("overwrite").parquet(f"{root}/copy/batch={batch_id}")
+        parts.merge_into_state(root, batch_id, batch, keys, _merge(on_tie))
         log.info("sync batch %d published", batch_id)
     return run
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob."""
-    fs, p = _fs(spark, path)
+    fs, p = parts.hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -109,6 +74,12 @@ def stream_changes(spark: SparkSession, source_path: str, schema, since_version:
     return rows
 
 
+def drain(stream: DataFrame, root: str, run) -> None:
+    """Give all that has arrived since the last run to ``run(batch, number)``, then stop."""
+    (stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def sync_table(spark: SparkSession, source_path: str, schema, root: str, keys: list[str] | None = None,
                mode: str = "triggered", base_events: DataFrame | None = None,
                max_files_per_trigger: int | None = None, processing_time: str = "10 seconds",
@@ -122,19 +93,17 @@ def sync_table(spark: SparkSession, source_path: str, schema, root: str, keys: l
     ``last_events``).
     """
     keys = keys or ["unique_id"]
-    if base_events is not None and not _committed_batches(spark, root, "state"):
+    if base_events is not None and not parts.published(spark, root):
         seed_state(spark, root, base_events, keys, on_tie)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_path(spark, source_path))
-    writer = (stream.writeStream.foreachBatch(merge_batch(spark, root, keys, on_tie))
-              .option("checkpointLocation", f"{root}/checkpoint"))
+    run = merge_batch(spark, root, keys, on_tie)
     if mode == "triggered":
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        drain(stream, root, run)
         return published_copy(spark, root)
     if mode == "continuous":
-        return writer.trigger(processingTime=processing_time).start()
+        return (stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{root}/checkpoint")
+                .trigger(processingTime=processing_time).start())
     raise ValueError("mode must be 'triggered' or 'continuous'")
-

@@ -127,3 +127,74 @@ def test_streamed_changes_equal_batch_read(spark, small_dir):
     got = sorted(tuple(r) for r in spark.table("caremap_streamed_changes").collect())
     want = sorted(tuple(r) for r in ops.read_changes(changes, 150, True).collect())
     assert got == want and got
+
+
+def test_readers_keep_their_state_and_replays_change_nothing(spark, small_dir):
+    from caremap.streaming import parts, sync
+    changes = read_table(spark, small_dir, REGISTRY_CHANGES)
+    root = tempfile.mkdtemp(prefix="caremap-parts-test-")
+    run = sync.merge_batch(spark, root, ["unique_id"], on_tie="greatest")
+    run(changes.filter("_commit_version < 100"), 0)
+    reader = sync.published_copy(spark, root)
+    first = sorted(map(tuple, reader.collect()))
+    before = parts.manifest(spark, root)
+    one = changes.filter("_commit_version >= 100").select("unique_id").first()[0]
+    run(changes.filter((F.col("_commit_version") >= 100) & (F.col("unique_id") == one)), 1)
+    after = parts.manifest(spark, root)
+    assert sum(before["folders"].get(p) != f for p, f in after["folders"].items()) == 1  # only the touched part is new
+    run(changes.filter("_commit_version < 100"), 0)
+    run(changes, 1)  # batch 1 is published already: whatever a replay brings, it stays as it is
+    assert parts.manifest(spark, root) == after
+    assert sorted(map(tuple, reader.collect())) == first == sorted(map(tuple, sync.published_copy(spark, root, 0).collect()))
+    run(changes, 2)
+    assert sorted(map(tuple, sync.published_copy(spark, root).collect())) == sorted(
+        map(tuple, ops.apply_changes(changes, on_tie="greatest").collect()))
+
+
+def test_every_tied_key_is_told_however_it_arrives(spark):
+    from caremap.streaming import sync
+    rows = [("base", "a", "insert", 0, _ts(0)), ("base", "b", "insert", 0, _ts(0)), ("base", "c", "update_postimage", 2, _ts(2)),
+            ("last", "a", "insert", 0, _ts(0)), ("last", "x", "update_postimage", 3, _ts(3)),
+            ("last", "y", "update_postimage", 3, _ts(3)), ("last", "x", "update_postimage", 3, _ts(3)),
+            ("over", "p", "update_postimage", 3, _ts(3)), ("over", "q", "update_postimage", 3, _ts(3)),
+            ("over", "r", "update_postimage", 4, _ts(4)), ("fine", "a", "insert", 0, _ts(0)), ("fine", "a", "insert", 0, _ts(0))]
+    events = spark.createDataFrame(rows, SCHEMA)
+    want = {("base", True, False), ("last", False, True)}
+    assert set(map(tuple, ops.tied_keys(ops.merged_events(events, on_tie="greatest"), ["unique_id"]).collect())) == want
+    root = tempfile.mkdtemp(prefix="caremap-ties-test-")
+    sync.seed_state(spark, root, events.filter("_commit_version = 0"), ["unique_id"], "greatest")
+    run = sync.merge_batch(spark, root, ["unique_id"], on_tie="greatest")
+    for i, row in enumerate(rows[::-1]):
+        run(spark.createDataFrame([row], SCHEMA), i)
+    assert set(map(tuple, sync.tied_keys(spark, root).collect())) == want
+
+
+def test_history_gives_the_copy_at_any_version(spark, mid_dir):
+    changes = read_table(spark, mid_dir, REGISTRY_CHANGES)
+    history = plans.registry_history(spark, mid_dir)
+    for version in (-1, 0, 57, 100, 399):
+        valid = history.filter((F.col("valid_from") <= version) & (F.col("valid_to").isNull() | (F.col("valid_to") > version)))
+        columns = [c for c in changes.columns if not c.startswith("_")]
+        copy = plans.registry_copy_at_version(spark, mid_dir, version)
+        assert sorted(map(str, valid.select(*columns, F.col("valid_from").alias("version")).collect())) == sorted(map(str, copy.collect()))
+    assert sorted(map(str, copy.collect())) == sorted(map(str, plans.apply_registry_changes(spark, mid_dir).collect()))
+
+
+def test_bursts_do_not_depend_on_arrival(spark, mid_dir):
+    from caremap.streaming import bursts, parts
+    changes = read_table(spark, mid_dir, REGISTRY_CHANGES)
+    want = sorted(map(tuple, plans.change_bursts(spark, mid_dir).collect()))
+    root = tempfile.mkdtemp(prefix="caremap-bursts-test-")
+    run = bursts.remember(root, ["unique_id"])
+    for i, piece in enumerate(changes.randomSplit([1.0] * 4, seed=3)):
+        run(piece.unionByName(changes.limit(50)), i)  # late, and some of it repeatedly
+    assert sorted(map(tuple, bursts.bursts(parts.state(spark, root), ["unique_id"]).collect())) == want and want
+
+
+def test_days_as_of_a_commit_that_is_older_by_version(spark):
+    events = spark.createDataFrame([("1", "new", "insert", 5, _ts(0)), ("1", "old", "update_postimage", 4, _ts(30)),
+                                    ("1", "end", "delete", 6, _ts(80))], SCHEMA)
+    alerts = spark.createDataFrame([("1", dt.date(2023, 12, 31)), ("1", dt.date(2024, 1, 1)), ("1", dt.date(2024, 1, 3)),
+                                    ("1", dt.date(2024, 1, 4)), ("2", dt.date(2024, 1, 4))], "unique_id string, day date")
+    got = {(r.day.day, r.version_then, r.outcome) for r in ops.followed_up(alerts, events, ["unique_id"], "day").collect()}
+    assert got == {(1, 5, "removed"), (3, 5, "removed")}

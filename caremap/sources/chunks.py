@@ -45,12 +45,29 @@ def typed_value(text: Column, type_name: str, type_text: str | None = None) -> C
     return F.nullif(text, F.lit("")).try_cast(target)
 
 
+def typed_rows(chunks: DataFrame, text: str, columns: list[dict]) -> DataFrame:
+    """Rows of JSON arrays of row arrays, typed by the manifest's columns; broken arrays have none."""
+    rows = chunks.select(F.explode(F.from_json(text, "array<array<string>>")).alias("r"))
+    return rows.select(*[typed_value(F.get(F.col("r"), i), c.get("type_name"), c.get("type_text")).alias(c["name"])
+                         for i, c in enumerate(columns)])
+
+
+def exported_columns(chunks: DataFrame) -> dict[str, list[dict]]:
+    """The column manifest of every exported table, from the one chunk that has it."""
+    found = chunks.filter(F.col("columns").isNotNull()).groupBy("table_name").agg(F.min_by("columns", "chunk_id").alias("columns"))
+    return {r.table_name: [c.asDict() for c in r.columns] for r in found.orderBy("table_name").collect()}
+
+
+def chunk_counts(chunks: DataFrame) -> DataFrame:
+    """Chunks of every exported table, and how many of them are broken, as after an interrupted download."""
+    broken = F.col("rows_json").isNotNull() & F.from_json("rows_json", "array<array<string>>", {"mode": "PERMISSIVE"}).isNull()
+    return chunks.groupBy("table_name").agg(F.count("*").alias("chunks"), F.count_if(broken).alias("broken_chunks"))
+
+
 def read_typed_chunks(spark: SparkSession, chunk_path: str, columns: list[dict]) -> DataFrame:
     """Rows of all chunk files under ``chunk_path`` typed by the manifest's columns."""
     chunks = spark.read.text(chunk_path, wholetext=True, recursiveFileLookup=True)
-    rows = chunks.select(F.explode(F.from_json(F.col("value"), "array<array<string>>")).alias("r"))
-    return rows.select(*[typed_value(F.get(F.col("r"), i), c.get("type_name"), c.get("type_text")).alias(c["name"])
-                         for i, c in enumerate(columns)])
+    return typed_rows(chunks, "value", columns)
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict:

@@ -124,3 +124,22 @@ def read_upload(spark: SparkSession, base_path: str, extensions: tuple[str, ...]
     body = lines.filter(F.col("_pos") > header_pos)
     table = body.select(*[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)])
     return table.dropna(how="all")
+
+
+def sheet_table(rows: DataFrame, header_row: int = 0, replace_dots: bool = False) -> DataFrame:
+    """One table of text columns from the rows of uploaded sheets of one kind.
+
+    ``rows`` has upload_id, row_number and cells.  Every sheet names its columns
+    in its own header row; sheets may order them differently or lack some.  Rows
+    before the header and rows without any text are dropped, and short rows end
+    in NULLs.
+    """
+    text = F.regexp_replace(F.lower(F.regexp_replace("h", r"^\s+|\s+$", "")), "[ /.]" if replace_dots else "[ /]", "_")
+    heads = (rows.filter(F.col("row_number") == header_row).select("upload_id", F.posexplode("cells").alias("i", "h"))
+             .select("upload_id", "i", F.coalesce(F.nullif(text, F.lit("")), F.concat(F.lit("column_"), "i")).alias("name"))
+             .groupBy("upload_id", "name").agg(F.min("i").alias("i")))
+    names = [r.name for r in heads.groupBy("name").agg(F.min("i").alias("i")).orderBy("i", "name").collect()]
+    places = heads.groupBy("upload_id").agg(F.map_from_entries(F.collect_list(F.struct("name", "i"))).alias("places"))
+    body = (rows.filter((F.col("row_number") > header_row) & F.exists("cells", lambda c: F.trim(c) != ""))
+            .join(places, "upload_id"))
+    return body.select(*[F.get("cells", F.try_element_at("places", F.lit(n))).alias(n) for n in names])

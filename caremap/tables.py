@@ -21,6 +21,10 @@ REGISTRY_CHANGES = "registry_changes"
 FACILITY_MART = "facility_gold"
 DISTRICT_MART = "district_context"
 ALERTS = "anomaly_alerts"
+REFERRAL_REQUESTS = "referral_requests"
+UPLOAD_ROWS = "upload_rows"
+BOUNDARIES = "state_boundaries"
+EXPORT_CHUNKS = "export_chunks"
 
 ALL_TABLES = [REGISTRY, SURVEY, POST_OFFICES, POSTCODE_LINES, MAP_ELEMENTS, PLACE_RECORDS,
               ENTITY_POINTS, REGISTRY_CHANGES, FACILITY_MART, DISTRICT_MART, ALERTS, VOCABULARY]

@@ -29,6 +29,12 @@ REGIONAL = ["women_literate_pct", "diarrhoea_care_pct", "institutional_birth_pct
 SCORE_COLUMNS = ["facility_id", "capability", "confidence_score", "confidence_rating", "data_quality_score",
                  "capability_evidence_score", "organizational_capacity_score", "regional_health_score",
                  "digital_presence_score"]
+#: Detail columns that a registry may lack.
+OPTIONAL_COLUMNS = {c: "string" for c in DETAIL_COLUMNS} | {
+    "affiliated_staff_presence": "boolean", "custom_logo_presence": "boolean",
+    "distinct_social_media_presence_count": "double", "engagement_metrics_n_followers": "double"}
+#: Evidence ratings, weakest first.
+RATINGS = ["No Evidence", "Weak Evidence", "Partial Evidence", "Strong Evidence"]
 #: Terms are looked up by their first characters, at most this many.
 GRAM = 3
 
@@ -49,18 +55,19 @@ def capability_matches(raw: DataFrame, vocab: DataFrame, country: str = "India")
 
     Each distinct text is matched once.  A term can only occur in a text that
     holds the term's first characters, so an equi-join on those finds every
-    candidate and ``contains`` confirms it.
+    candidate and ``contains`` confirms it.  Of a text's pieces only those that
+    begin a term are kept, and records find their text's terms by a digest.
     """
     terms = (vocab.select(F.lower("capability").alias("_needle"), normalised_term("capability").alias("_term"))
              .filter(F.col("_term").isNotNull()).withColumn("_gram", F.substring("_needle", 1, GRAM)))
-    records = raw.filter(F.col("address_country") == country).select(
-        *PAIR_COLUMNS, F.lower("capability").alias("_hay"))
-    texts = records.select("_hay").filter("_hay != ''").distinct()
-    grams = F.expr(f"array_distinct(flatten(transform(sequence(1, length(_hay)), i -> "
-                   f"transform(sequence(1, {GRAM}), n -> substring(_hay, i, n)))))")
-    found = (texts.select("_hay", F.explode(grams).alias("_gram")).join(terms, "_gram")
-             .filter(F.col("_hay").contains(F.col("_needle"))).select("_hay", "_term"))
-    return records.join(found, "_hay").select(*PAIR_COLUMNS, F.col("_term").alias("capability"))
+    records = (raw.filter(F.col("address_country") == country).select(*PAIR_COLUMNS, F.lower("capability").alias("_hay"))
+               .filter("_hay != ''").withColumn("_text", F.md5("_hay")))
+    texts = records.select("_text", "_hay").groupBy("_text").agg(F.first("_hay").alias("_hay"))
+    pieces = F.expr(f"flatten(transform(sequence(1, length(_hay)), i -> transform(sequence(1, {GRAM}), n -> substring(_hay, i, n))))")
+    begins = terms.agg(F.collect_set("_gram")).scalar()
+    found = (texts.select("_text", "_hay", F.explode(F.array_intersect(begins, pieces)).alias("_gram")).join(terms, "_gram")
+             .filter(F.col("_hay").contains(F.col("_needle"))).select("_text", "_term"))
+    return records.join(found, "_text").select(*PAIR_COLUMNS, F.col("_term").alias("capability"))
 
 
 def whole_number(c: str | Column) -> Column:

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremap.operators.cleaning import seed_copy
+from caremap.operators.positions import keyed_records
 from caremap.session import new_workspace
-from caremap.sources.sinks import write_and_reload, write_table
+from caremap.sources.sinks import report, write_and_reload, write_table
 from caremap.streaming import bursts, parts, sync
 from caremap.streaming import changes as ops
 from caremap.tables import ALERTS, REGISTRY, REGISTRY_CHANGES, read_table, table_path
 
-log = logging.getLogger("caremap")
 KEY = ["unique_id"]
 
 
@@ -24,6 +22,24 @@ def seed_registry_copy(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_and_reload(seed_copy(read_table(spark, tables_dir, REGISTRY)), path)
 
 
+def keyed_registry_copy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the registry copy with a key that is truly unique, so that it can be synced.
+
+    Reports how many values of ``unique_id`` were shared, and fails before the
+    copy is written if two records still have the same key.
+    """
+    out = out_dir or new_workspace(spark, "keyed-copy")
+    records = seed_copy(read_table(spark, tables_dir, REGISTRY))
+    keyed = keyed_records(records, "unique_id", new_workspace(spark, "keyed-records"))
+    same = keyed.groupBy("sync_key").agg(F.count("*").alias("n"), F.first("unique_id").alias("unique_id"))
+    facts = same.agg(F.count_if(F.col("n") > 1).alias("clashes"),
+                     F.count_if(F.col("sync_key") == F.concat("unique_id", F.lit("#1"))).alias("shared")).first()
+    if facts.clashes:
+        raise ValueError(f"{facts.clashes} keys of the registry copy would still be shared")
+    report(f"registry copy: {facts.shared} values of unique_id were shared")
+    return write_and_reload(keyed, f"{out}/keyed_copy")
+
+
 def duplicate_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """unique_id values on more than one registry row."""
     return ops.duplicate_keys(read_table(spark, tables_dir, REGISTRY), "unique_id")
@@ -39,7 +55,7 @@ def _report_ties(tied: DataFrame, path: str) -> None:
     """Write every tied key to a table of its own and say how many there are."""
     n = write_table(tied, path)
     if n:
-        log.warning("change feed: different rows tie for %d keys; they are listed in %s", n, path)
+        report(f"change feed: different rows tie for {n} keys; they are listed in {path}")
 
 
 def apply_registry_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

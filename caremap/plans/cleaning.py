@@ -8,8 +8,6 @@ DataFrame for reports that run in the same plan.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +20,9 @@ from caremap.operators.lookups import name_points as _name_points
 from caremap.operators.lookups import postcode_attributes as _postcode_attributes
 from caremap.session import new_workspace
 from caremap.sources import entities, gazetteer, map_elements, places, postal
-from caremap.sources.sinks import write_and_reload, write_table
+from caremap.sources.sinks import report, write_and_reload, write_table
 from caremap.tables import ENTITY_POINTS, MAP_ELEMENTS, PLACE_RECORDS, POSTCODE_LINES, REGISTRY, read_table
 
-log = logging.getLogger("caremap")
 
 
 # ----------------------------------------------------------------------------- lookups
@@ -91,7 +88,7 @@ def ingest_gazetteer(spark: SparkSession, tables_dir: str, out_dir: str | None =
     lines = read_table(spark, tables_dir, POSTCODE_LINES)
     path = f"{_out(spark, out_dir, 'lookups')}/gazetteer"
     written = write_table(gazetteer.parse_gazetteer(lines), path)
-    log.info("gazetteer: skipped %d malformed lines", lines.count() - written)
+    report(f"gazetteer: skipped {lines.count() - written} malformed lines")
     return spark.read.parquet(path)
 
 
@@ -110,7 +107,7 @@ def ingest_entities(spark: SparkSession, tables_dir: str, out_dir: str | None =
     points = read_table(spark, tables_dir, ENTITY_POINTS)
     path = f"{_out(spark, out_dir, 'lookups')}/entities"
     written = write_table(entities.read_entities(points), path)
-    log.info("entities: dropped %d rows without a numeric point", points.count() - written)
+    report(f"entities: dropped {points.count() - written} rows without a numeric point")
     return spark.read.parquet(path)
 
 

@@ -2,36 +2,33 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from caremap.operators import scoring as ops
 from caremap.operators.enrich import registry_without_lookups
 from caremap.plans import sqltext as q
 from caremap.session import new_workspace
-from caremap.sources.sinks import write_table
-from caremap.tables import POST_OFFICES, REGISTRY, SURVEY, VOCABULARY, read_table
-
-log = logging.getLogger("caremap")
+from caremap.sources.sinks import report, write_table
+from caremap.tables import POST_OFFICES, REGISTRY, SURVEY, VOCABULARY, load_table, read_table, table_path
 
 
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every facility and matched capability, as a lazy DataFrame."""
-    return ops.score_capabilities(read_table(spark, tables_dir, REGISTRY), read_table(spark, tables_dir, VOCABULARY),
+    registry = load_table(spark, table_path(tables_dir, REGISTRY), [*ops.PAIR_COLUMNS, "capability"], ops.OPTIONAL_COLUMNS)
+    return ops.score_capabilities(registry, read_table(spark, tables_dir, VOCABULARY),
                                   read_table(spark, tables_dir, POST_OFFICES), read_table(spark, tables_dir, SURVEY))
 
 
 def score_capabilities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The scoring job: write the scores table, log its distribution and top pairs, return it."""
+    """The scoring job: write the scores table, report its distribution and top pairs, return it."""
     path = f"{out_dir or new_workspace(spark, 'scoring')}/facility_capability_scores"
     written = write_table(scores(spark, tables_dir), path)
     stored = spark.read.parquet(path)
-    log.info("scores: %d rows", written)
+    report(f"scores: {written} rows")
     for row in ops.score_distribution(stored).collect():
-        log.info("rating %s: %d rows, mean %.2f", row["confidence_rating"], row["count"], row["avg_score"])
+        report(f"{row['confidence_rating']}: {row['count']} rows, mean {row['avg_score']:.2f}, {row['min_score']} to {row['max_score']}")
     for row in ops.top_scores(stored).collect():
-        log.info("top: %s %s %.2f", row["facility_id"], row["capability"], row["confidence_score"])
+        report(f"top: facility {row['facility_id']}, {row['capability']}, {row['confidence_score']:.2f}")
     return stored
 
 

@@ -8,12 +8,18 @@ reflects what readers will see.
 from __future__ import annotations
 
 import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("caremap")
 
 
+def report(line: str) -> None:
+    """Show a line of a job's report to whoever runs it, apart from any output on standard output."""
+    print(line, file=sys.stderr)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet at ``path`` and return the row count read back.
 

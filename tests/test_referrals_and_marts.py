@@ -112,3 +112,23 @@ def test_a_tag_never_removes_items(spark):
     upload = spark.createDataFrame([(n, "goa") for n, _ in rows], "n string, s string")
     found = {r.name: r.source_types for r in tag_from_upload(silver, upload, "lic", "n", "s").collect()}
     assert found == {"a": "x,x,lic", "b": "x,,,lic", "c": "lic", "d": "x, lic"}
+
+
+def test_large_numbers_earn_full_marks(spark, small_dir):
+    from caremap.operators.marts import with_trust_signals
+    from caremap.tables import REGISTRY, read_table
+    rows = read_table(spark, small_dir, REGISTRY).limit(1).withColumns({
+        "engagement_metrics_n_followers": F.lit(25e6), "engagement_metrics_n_engagements": F.lit(-3.0),
+        "distinct_social_media_presence_count": F.lit(float("nan")), "capacity": F.lit(" 100 "), "numberDoctors": F.lit("many")})
+    found = with_trust_signals(rows).first()
+    assert (found.ts_engagement, found.ts_activity, found.ts_social, found.ts_estab) == (10.0, 0.0, 0.0, 2.5)
+
+
+def test_tied_scores_take_the_stronger_rating(spark):
+    from caremap.operators.marts import capability_pivot
+    rows = [(1, "ICU", 50.0, "Partial Evidence"), (1, "icu", 50.0, "Weak Evidence"), (1, "Trauma", 75.0, "Partial Evidence"),
+            (1, "trauma", 75.0, "Strong Evidence"), (1, "ICU unit", 99.0, "Strong Evidence"), (None, "ICU", 9.0, "No Evidence")]
+    found = capability_pivot(spark.createDataFrame(
+        rows, "facility_id long, capability string, confidence_score double, confidence_rating string")).collect()
+    assert [(r.facility_id, r.icu_score, r.icu_level, r.trauma_level, r.nicu_level) for r in found] == [
+        (1, 50.0, "Partial Evidence", "Strong Evidence", None)]

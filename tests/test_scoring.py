@@ -109,3 +109,28 @@ def test_short_repeated_and_empty_terms(spark):
     found = sorted(rows_of_df(ops.capability_matches(raw, vocab)), key=repr)
     # ICU twice in texts 1 and 2 (repeated term), "en" and "care" in text 1, "b" in text 4.
     assert found == matches_by_comparing_all(raw, vocab) and len(found) == 7
+
+
+def test_scoring_without_the_optional_columns(spark, small_dir, tmp_path):
+    import os
+    from pyspark.sql import functions as F
+    from caremap.operators.scoring import OPTIONAL_COLUMNS
+    from caremap.tables import REGISTRY, read_table
+    registry = read_table(spark, small_dir, REGISTRY)
+    bare, nulls = tmp_path / "bare", tmp_path / "nulls"
+    for folder in (bare, nulls):
+        folder.mkdir()
+        for name in os.listdir(small_dir):
+            if name != f"{REGISTRY}.parquet":
+                os.symlink(os.path.join(small_dir, name), folder / name)
+    registry.drop(*OPTIONAL_COLUMNS).write.parquet(f"{bare}/{REGISTRY}.parquet")
+    registry.withColumns({c: F.lit(None).cast(t) for c, t in OPTIONAL_COLUMNS.items()}).write.parquet(f"{nulls}/{REGISTRY}.parquet")
+    got, want = (sorted(rows_of_df(scoring.scores(spark, str(f))), key=repr) for f in (bare, nulls))
+    assert got == want and got
+
+
+def test_the_job_shows_its_report(spark, small_dir, capfd):
+    scoring.score_capabilities(spark, small_dir)
+    shown = capfd.readouterr().err
+    assert "Evidence: " in shown and "top: facility " in shown
+

@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from caremap.operators.referrals import credible_facilities, nearby_referrals
@@ -132,3 +133,48 @@ def test_tied_scores_take_the_stronger_rating(spark):
         rows, "facility_id long, capability string, confidence_score double, confidence_rating string")).collect()
     assert [(r.facility_id, r.icu_score, r.icu_level, r.trauma_level, r.nicu_level) for r in found] == [
         (1, 50.0, "Partial Evidence", "Strong Evidence", None)]
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_alerts_equal_the_checks(spark, request, folder):
+    from caremap.operators import audit, checks
+    from caremap.plans import cleaning, marts
+    from caremap.tables import REGISTRY
+    tables = request.getfixturevalue(folder)
+    raw = read_table(spark, tables, REGISTRY)
+    name = lambda r: (r.facility_id, None if r.name is None else r.name.replace("\0", ""))
+    lists = {"GPS_MISSING": audit.geo_contradictions, "NULL_BYTES": audit.null_byte_rows, "SOURCE_MISMATCH": audit.source_mismatches,
+             "UNSUPPORTED_CLAIM": audit.unsupported_claims, "UNSOURCED_CLAIM": audit.unsourced_claims}
+    want = {(*name(r), kind) for kind, f in lists.items() for r in f(raw, 10**6).collect()}
+    rows = raw.select("facility_id", "unique_id", "name").collect()
+    twice = {r.facility_id for r in audit.duplicate_ids(raw, 10**6).collect()}
+    want |= {(*name(r), "DUPLICATE_RECORD") for r in rows if r.facility_id in twice}
+    far = checks.far_from_postcode(raw.withColumn("unique_id", F.col("name")), cleaning.gazetteer_rows(spark, tables)).collect()
+    want |= {(r.facility_id, None if r.unique_id is None else r.unique_id.replace("\0", ""), "GPS_SUSPECT") for r in far}
+    got = [tuple(r)[:3] for r in marts.anomaly_alert_mart(spark, tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_district_mart_by_hand(spark):
+    from caremap.operators.marts import district_mart
+    facilities = spark.createDataFrame(
+        [(1, " 400001 ", 8.0, True, False), (2, "400001", 5.0, True, True), (3, "500001", None, False, False), (4, "999999", 9.0, True, True),
+         (5, None, 1.0, True, True)], "facility_id long, postcode string, overall_trust_score double, has_icu boolean, has_nicu boolean")
+    facilities = facilities.withColumns({f"has_{c}": F.lit(False) for c in ("maternity", "emergency", "oncology")})
+    postcodes = spark.createDataFrame([("400001", "Goa", "North"), ("500001", "Kerala", "new"), ("999999", None, "x")],
+                                      "pincode string, gp_state string, gp_district string")
+    survey = spark.createDataFrame([("NORTH ", " goa", 90.0, 80.0, None, 60.0, 95.0), ("South", "Goa", None, None, None, None, None)],
+                                   "district_name string, state_ut string, hh_electricity_pct double, hh_improved_water_pct double, "
+                                   "hh_improved_sanitation_pct double, birth_registered_pct double, institutional_birth_pct double")
+    scores = spark.createDataFrame([(2, "Dialysis"), (2, "Dialysis"), (1, "ICU"), (None, "Dialysis")], "facility_id long, capability string")
+    got = {tuple(r) for r in district_mart(facilities, postcodes, survey, scores).collect()}
+    assert got == {(" goa", "NORTH ", 2, 6.5, 30 / 0.13, 2, 0, 0, 1, 0, 1, 95.0, 90.0),
+                   ("Goa", "South", 0, None, 500.0, 0, 0, 0, 0, 0, 0, None, None),
+                   ("Kerala", "new", 1, None, 500.0, 0, 0, 0, 0, 0, 0, None, None)}
+
+
+def test_district_mart_keeps_every_surveyed_district(spark, mid_dir):
+    from caremap.plans import marts
+    mart = marts.district_context_mart(spark, mid_dir)
+    assert mart.count() >= read_table(spark, mid_dir, "district_indicators").count()
+    assert mart.filter("facility_count_total > 0 and demand_supply_gap_score > 0").count() > 20

@@ -30,15 +30,21 @@ CLASSES = 1 << 16
 SAME = ["mark", "low", "high", "n"]
 
 
-def words_of(line: Column) -> Column:
-    """Hashes of the distinct words of a line."""
+def distinct_words(line: Column) -> Column:
+    """The distinct lower-cased words of a line."""
     spaces = "\t\n\v\f\r"
     parts = F.split(F.translate(line, UPPER + spaces, LOWER + " " * len(spaces)), " ")
-    return F.array_distinct(F.transform(F.array_remove(parts, ""), lambda w: F.hash(w)))
+    return F.array_distinct(F.array_remove(parts, ""))
+
+
+def words_of(line: Column) -> Column:
+    """64-bit hashes of the distinct words of a line."""
+    return F.transform(distinct_words(line), lambda w: F.xxhash64(w))
 
 
 def exploded_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
+    return (docs.filter(F.col(id_col).isNotNull())
+            .select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text")))
 
 
 def rarity(lines: DataFrame) -> bytearray:
@@ -54,18 +60,18 @@ def rarity(lines: DataFrame) -> bytearray:
 
 
 def by_rarity(words: str, ranks: bytearray) -> Column:
-    """The words, rarest first, each as a long whose lower half is the word's hash."""
+    """The words, rarest first, each as a long: its rank above 56 bits of its hash."""
     table = F.lit(ranks)
 
     def key(w: Column) -> Column:
-        rank = F.ascii(F.substring(table, F.pmod(w, F.lit(CLASSES)) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(rank.cast("long"), 32).bitwiseOR(w.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+        rank = F.ascii(F.substring(table, F.pmod(w, F.lit(CLASSES)).cast("int") + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(rank.cast("long"), 56).bitwiseOR(w.bitwiseAND(F.lit((1 << 56) - 1)))
 
     return F.sort_array(F.transform(words, key))
 
 
 def word_only(ranked: Column) -> Column:
-    """The word of a value of ``by_rarity``, as an int."""
+    """32 bits of the hash in a value of ``by_rarity``, to file lines by."""
     return (ranked.bitwiseAND(F.lit(0xFFFFFFFF)) - 2**31).cast("int")
 
 
@@ -73,7 +79,7 @@ def bitmap(words: str, half: int) -> Column:
     """64 bits, one for each word whose hash falls into this half."""
     def add(bits: Column, w: Column) -> Column:
         bit = F.when(w.bitwiseAND(F.lit(64)) == 64 * half, F.expr("1L")).otherwise(F.expr("0L"))
-        return bits.bitwiseOR(F.call_function("shiftleft", bit, w.bitwiseAND(F.lit(63))))
+        return bits.bitwiseOR(F.call_function("shiftleft", bit, w.bitwiseAND(F.lit(63)).cast("int")))
 
     return F.aggregate(words, F.lit(0).cast("long"), add)
 
@@ -87,11 +93,40 @@ def possible(percent: int) -> str:
             f" and l.n - ({unlike.format('l', 'r')}) >= {need} and r.n - ({unlike.format('r', 'l')}) >= {need}")
 
 
+def with_earlier_match(lines: DataFrame, percent: int, first_words: int = 3) -> DataFrame:
+    """The lines, by their ``SAME`` columns, that are similar to an earlier one.
+
+    Words have to travel with a line to be compared, so a line is first filed
+    under its few rarest words alone, where nearly all that have a match find
+    it.  Only the others, and lines that could still match them, are then filed
+    under their whole prefixes.
+    """
+    earlier = "(r.id < l.id or r.id = l.id and r.line < l.line)"
+    pair = f"l.word = r.word and l.mark != r.mark and {earlier} and {possible(percent)}"
+    common = "size(array_intersect(l.words, r.words))"
+    similar = F.expr(f"{pair} and {common} * 100 >= (l.n + r.n - {common}) * {percent}")
+    key = ["id", "line", *SAME]
+
+    def filed(rows: DataFrame, *more: str, prefix: str = "prefix") -> DataFrame:
+        return rows.select(*key, *more, F.posexplode(F.expr(prefix)).alias("place", "word"))
+
+    few = filed(lines, "words", prefix=f"slice(prefix, 1, {first_words})")
+    quick = stored(few.alias("l").join(few.alias("r"), similar, "left_semi").select(*SAME).distinct(), "near-lines")
+    rest = lines.join(quick, SAME, "left_anti")
+    open_ones, all_ones = filed(rest).alias("l"), filed(lines).alias("r")
+    later = stored(open_ones.join(all_ones, F.expr(pair), "left_semi").select(*key).distinct(), "open-lines")
+    before = all_ones.join(filed(lines.join(later, key, "left_semi")).alias("l"), F.expr(pair), "left_semi").select(*key).distinct()
+    late = (filed(lines.join(later, key, "left_semi"), "words").alias("l")
+            .join(filed(lines.join(before, key, "left_semi"), "words").alias("r"), similar, "left_semi").select(*SAME).distinct())
+    return quick.unionByName(late)
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id and line (from 0) of every line that has an earlier match.
 
-    Lines without words are left alone.  NULL and empty texts have no others;
-    ids must be unique; an empty table gives an empty result.
+    Lines without words are left alone.  NULL and empty texts have no others.
+    Documents without an id keep all their lines and are compared with none.
+    Other ids must be unique; an empty table gives an empty result.
     """
     ranks = rarity(exploded_lines(docs, id_col, text_col))
     counted = (exploded_lines(docs, id_col, text_col).withColumn("words", words_of(F.col("text"))).drop("text")
@@ -113,15 +148,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     some = stored(distinct.join(some, "mark", "left_semi").select("id", "line"), "lines-with-partners")
     sets = (exploded_lines(docs.join(some.select(F.col("id").alias("_id")).distinct(),
                                      F.col(id_col) == F.col("_id"), "left_semi"), id_col, text_col)
-            .join(some, ["id", "line"]).select("id", "line", words_of(F.col("text")).alias("words")))
-    full = stored(distinct.join(sets, ["id", "line"]).select("id", "line", *SAME, "words", "prefix"), "line-sets").select(
-        "id", "line", *SAME, "words", F.posexplode("prefix").alias("place", "word"))
-    earlier = "(r.id < l.id or r.id = l.id and r.line < l.line)"
-    common = "size(array_intersect(l.words, r.words))"
-    similar = f"{common} * 100 >= (l.n + r.n - {common}) * {percent}"
-    near = (full.alias("l").join(full.alias("r"), F.expr(
-        f"l.word = r.word and l.mark != r.mark and {earlier} and {possible(percent)} and {similar}"), "left_semi")
-            .select(*SAME).distinct().withColumn("near", F.lit(True)))
+            .join(some, ["id", "line"]).select("id", "line", distinct_words(F.col("text")).alias("words")))
+    full = stored(distinct.join(sets, ["id", "line"]).select("id", "line", *SAME, "words", "prefix"), "line-sets")
+    near = with_earlier_match(full, percent).withColumn("near", F.lit(True))
     verdicts = (distinct.select(*SAME, F.col("id").alias("first_id"), F.col("line").alias("first_line"))
                 .join(near, SAME, "left"))
     return (lines.select("id", "line", *SAME).join(verdicts, SAME)

@@ -54,3 +54,15 @@ def test_odd_texts_and_the_cut_text(texts):
 def test_short_lines_and_lines_without_spaces(texts):
     rows = ["All rights reserved.\n版权所有不得转载\n\na b c d", "new\nall rights  reserved.\n\n版权所有不得转载", "a b c d e\na b c"]
     assert found(repeated_lines(texts(rows))) == {(2, 1), (2, 3), (3, 0)} == by_brute_force(list(enumerate(rows, 1)))
+
+
+def test_words_whose_short_hashes_are_equal_and_documents_without_an_id(spark, texts):
+    from pyspark.sql import functions as F
+    pair = ["w184355", "w016239"]
+    hashes = spark.createDataFrame([(w,) for w in pair], "w string").select(F.hash("w")).distinct()
+    assert hashes.count() == 1
+    rows = [*pair, "a b c d " + pair[0], "a b c d " + pair[1], pair[1]]
+    assert found(repeated_lines(texts(rows))) == {(5, 0)} == by_brute_force(list(enumerate(rows, 1)))
+    docs = texts([(None, "same line here", "a"), (None, "same line here", "a"), (1, "same line here", "a"), (2, "same line here", "a")])
+    assert sorted((r.doc_id or 0, r.text) for r in without_repeated_lines(docs).collect()) == [
+        (0, "same line here"), (0, "same line here"), (1, "same line here"), (2, "")]

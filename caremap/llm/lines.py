@@ -145,11 +145,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     filed = distinct.filter(f"n * {100 - percent} >= {percent}").select(*SAME, F.posexplode("prefix").alias("place", "word"))
     some = (filed.alias("l").join(filed.alias("r"), F.expr(
         f"l.word = r.word and l.mark != r.mark and {possible(percent)}"), "left_semi").select("mark").distinct())
-    some = stored(distinct.join(some, "mark", "left_semi").select("id", "line"), "lines-with-partners")
-    sets = (exploded_lines(docs.join(some.select(F.col("id").alias("_id")).distinct(),
-                                     F.col(id_col) == F.col("_id"), "left_semi"), id_col, text_col)
-            .join(some, ["id", "line"]).select("id", "line", distinct_words(F.col("text")).alias("words")))
-    full = stored(distinct.join(sets, ["id", "line"]).select("id", "line", *SAME, "words", "prefix"), "line-sets")
+    some = stored(distinct.join(some, "mark", "left_semi"), "lines-with-partners")
+    # The lines to compare go to their documents, so that texts are shuffled once and only their words from there on.
+    wanted = some.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("line", *SAME, "prefix")).alias("_wanted"))
+    texts = docs.select(F.col(id_col).alias("id"), F.split(F.col(text_col), "\n").alias("text"))
+    full = stored(texts.join(wanted, F.col("id") == F.col("_id")).select("id", "text", F.inline("_wanted"))
+                  .select("id", "line", *SAME, distinct_words(F.get("text", F.col("line"))).alias("words"), "prefix"), "line-sets")
     near = with_earlier_match(full, percent).withColumn("near", F.lit(True))
     verdicts = (distinct.select(*SAME, F.col("id").alias("first_id"), F.col("line").alias("first_line"))
                 .join(near, SAME, "left"))

@@ -7,7 +7,7 @@ similarity of at least the threshold.
 Words are ordered by rarity.  Two similar lines must share one of their rarest
 words, so each line is only filed under a short prefix of them.  Lines filed
 together are sorted out by their lengths, by the places of the common word and
-by bitmaps of their words, all of which never reject a similar pair.  Only
+by the parities of their words, all of which never reject a similar pair.  Only
 lines that then still have a possible partner are compared on their full sets.
 
 Equal lines are one to the join, and it asks only whether a partner exists, so
@@ -76,21 +76,21 @@ def word_only(ranked: Column) -> Column:
 
 
 def bitmap(words: str, half: int) -> Column:
-    """64 bits, one for each word whose hash falls into this half."""
+    """64 bits, each telling whether an odd number of the words whose hash falls into this half have it."""
     def add(bits: Column, w: Column) -> Column:
         bit = F.when(w.bitwiseAND(F.lit(64)) == 64 * half, F.expr("1L")).otherwise(F.expr("0L"))
-        return bits.bitwiseOR(F.call_function("shiftleft", bit, w.bitwiseAND(F.lit(63)).cast("int")))
+        return bits.bitwiseXOR(F.call_function("shiftleft", bit, w.bitwiseAND(F.lit(63)).cast("int")))
 
     return F.aggregate(words, F.lit(0).cast("long"), add)
 
 
 def possible(percent: int) -> str:
     """SQL: lines ``l`` and ``r``, filed under a common word, may be similar enough."""
-    need = f"((l.n + r.n) * {percent} + {99 + percent}) div {100 + percent}"
-    unlike = "bit_count({0}.low & ~{1}.low) + bit_count({0}.high & ~{1}.high)"
+    need = f"(((l.n + r.n) * {percent} + {99 + percent}) div {100 + percent})"
+    unlike = "bit_count(l.low ^ r.low) + bit_count(l.high ^ r.high)"  # never more than the words that only one line has
     return (f"least(l.n, r.n) * 100 >= greatest(l.n, r.n) * {percent}"
             f" and 1 + least(l.place, r.place) + least(l.n - l.place, r.n - r.place) - 1 >= {need}"
-            f" and l.n - ({unlike.format('l', 'r')}) >= {need} and r.n - ({unlike.format('r', 'l')}) >= {need}")
+            f" and {unlike} <= l.n + r.n - 2 * {need}")
 
 
 def with_earlier_match(lines: DataFrame, percent: int, first_words: int = 3) -> DataFrame:

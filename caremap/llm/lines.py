@@ -151,7 +151,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).alias("id"), F.split(F.col(text_col), "\n").alias("text"))
     full = stored(texts.join(wanted, F.col("id") == F.col("_id")).select("id", "text", F.inline("_wanted"))
                   .select("id", "line", *SAME, distinct_words(F.get("text", F.col("line"))).alias("words"), "prefix"), "line-sets")
-    near = with_earlier_match(full, percent).withColumn("near", F.lit(True))
+    near = stored(with_earlier_match(full, percent), "similar-lines").withColumn("near", F.lit(True))
     verdicts = (distinct.select(*SAME, F.col("id").alias("first_id"), F.col("line").alias("first_line"))
                 .join(near, SAME, "left"))
     return (lines.select("id", "line", *SAME).join(verdicts, SAME)

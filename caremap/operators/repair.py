@@ -32,23 +32,28 @@ def correction_prompts(suspects: DataFrame, columns: list[str] = CORRECTABLE_COL
 
 def propose_corrections(prompts: DataFrame, complete: Callable[[str], str], retries: int = 2,
                         backoff_seconds: tuple[float, ...] = (1.0, 2.0), partitions: int | None = None) -> DataFrame:
-    """Ask ``complete`` for each prompt, retrying after the given pauses; a final failure gives no reply."""
+    """Ask ``complete`` for each prompt; a final failure gives no reply.
+
+    Failed prompts of a batch are asked again together after each pause, so that
+    the time spent waiting doesn't grow with the number of failures.
+    """
     if partitions:
         prompts = prompts.repartition(partitions, "row_key")
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            replies = []
-            for prompt in batch["prompt"]:
-                reply = None
-                for attempt in range(retries + 1):
+            replies = [None] * len(batch)
+            waiting = list(enumerate(batch["prompt"]))
+            for attempt in range(retries + 1):
+                if attempt and waiting:
+                    time.sleep(backoff_seconds[min(attempt, len(backoff_seconds)) - 1])
+                failed = []
+                for i, prompt in waiting:
                     try:
-                        reply = complete(prompt)
-                        break
+                        replies[i] = complete(prompt)
                     except Exception:  # a failed call is retried, then recorded as no reply
-                        if attempt < retries:
-                            time.sleep(backoff_seconds[min(attempt, len(backoff_seconds) - 1)])
-                replies.append(reply)
+                        failed.append((i, prompt))
+                waiting = failed
             yield pd.DataFrame({"row_key": batch["row_key"], "reply": replies})
 
     return prompts.mapInPandas(call, "row_key string, reply string")

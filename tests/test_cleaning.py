@@ -1,5 +1,8 @@
+import time
+
 import pytest
 
+from caremap.operators.repair import propose_corrections
 from caremap.plans import cleaning
 from tests.oracle import assert_same
 
@@ -32,3 +35,16 @@ CASES = [
 def test_cleaning_matches_sql(spark, request, job, sql, ordered, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), sql, tables_dir, ordered)
+
+
+def test_failed_corrections_are_retried_together_and_pauses_do_not_add_up(spark):
+    def complete(prompt):
+        if int(prompt) % 2:
+            raise RuntimeError("made-up outage")
+        return "reply " + prompt
+
+    prompts = spark.range(100).selectExpr("cast(id as string) as row_key", "cast(id as string) as prompt").coalesce(1)
+    started = time.monotonic()
+    replies = {r.row_key: r.reply for r in propose_corrections(prompts, complete, backoff_seconds=(0.5, 0.5)).collect()}
+    assert time.monotonic() - started < 25  # 50 failures with two pauses each would wait for 50 seconds
+    assert replies == {str(n): None if n % 2 else f"reply {n}" for n in range(100)}

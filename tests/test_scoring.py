@@ -134,3 +134,8 @@ def test_the_job_shows_its_report(spark, small_dir, capfd):
     shown = capfd.readouterr().err
     assert "Evidence: " in shown and "top: facility " in shown
 
+
+
+def test_pairs_are_chosen_once_for_rows_with_an_id(spark, small_dir):
+    plan = scoring.scores(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan

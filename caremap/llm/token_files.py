@@ -81,7 +81,12 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder per Python worker, which serves many tasks."""
+    """One encoder per Python worker, which serves many tasks.
+
+    Spark already runs a worker per core.  The tokenizer's own threads would
+    only wait for each other, since the words of one text are too few to share.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer_file)
 
 

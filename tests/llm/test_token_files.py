@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -44,3 +46,17 @@ def test_files_give_every_document_back(spark, texts, whole):
         table = pa.ipc.open_stream(source).read_all()
     assert table.schema.field("ids").type == pa.list_(pa.uint16(), 16)
     assert write_token_files(docs.filter("false"), folder, FILE, end_id=2).count() == 0
+
+
+def test_a_worker_encodes_on_one_thread():
+    code = f"""
+import os
+from caremap.llm.token_files import word_encoder
+encode = word_encoder({FILE!r})
+before = len(os.listdir("/proc/self/task"))
+encode(" ".join(map(str, range(1000))))
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    run = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True)
+    assert run.stdout.strip() == "0"

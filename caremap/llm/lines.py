@@ -26,20 +26,28 @@ from caremap.llm.common import LOWER, UPPER, stored
 from caremap.tables import read_table
 
 #: Word counts are kept for this many classes of words, whatever the number of words.
-CLASSES = 1 << 16
+CLASSES = 1 << 18
+#: Lines of at least so many words need more parities to be told apart, which these columns hold.
+LONG, MORE = 100, [f"more{i}" for i in range(8)]
 SAME = ["mark", "low", "high", "n"]
 
 
 def distinct_words(line: Column) -> Column:
     """The distinct lower-cased words of a line."""
+    return F.array_distinct(F.array_remove(split_words(line), ""))
+
+
+def split_words(line: Column) -> Column:
+    """The lower-cased words of a line; some may be empty."""
     spaces = "\t\n\v\f\r"
-    parts = F.split(F.translate(line, UPPER + spaces, LOWER + " " * len(spaces)), " ")
-    return F.array_distinct(F.array_remove(parts, ""))
+    return F.split(F.translate(line, UPPER + spaces, LOWER + " " * len(spaces)), " ")
 
 
 def words_of(line: Column) -> Column:
     """64-bit hashes of the distinct words of a line."""
-    return F.transform(distinct_words(line), lambda w: F.xxhash64(w))
+    # Numbers are told apart faster than texts, so the empty word is dropped by its hash.
+    hashes = F.transform(split_words(line), lambda w: F.xxhash64(w))
+    return F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
 
 
 def exploded_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -47,25 +55,27 @@ def exploded_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text")))
 
 
-def rarity(lines: DataFrame) -> bytearray:
-    """For every class of words a byte from 1 to 127 that grows with how often they occur."""
-    # The outer form keeps Spark from splitting every line a second time to look for empty ones.
-    counts = (lines.select(F.explode_outer(words_of(F.col("text"))).alias("word"))
-              .groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.count("word").alias("n"))
-              .filter("n > 0").collect())
-    out = bytearray(b"\x01" * CLASSES)
+def rarity(docs: DataFrame, text_col: str) -> list[int]:
+    """For every class of words a number from 1 to 127 that grows with how often they occur.
+
+    It only decides under which words lines are filed, so the plainest way to split words will do.
+    """
+    words = F.explode(F.split(F.replace(F.lower(F.col(text_col)), F.lit("\n"), F.lit(" ")), " "))
+    counts = (docs.select(words.alias("word")).groupBy(F.xxhash64("word").bitwiseAND(F.lit(CLASSES - 1)).alias("class"))
+              .agg(F.count("*").alias("n")).collect())
+    out = [1] * CLASSES
     for row in counts:
         out[row["class"]] = min(127, 1 + int(3 * math.log2(row["n"])))
     return out
 
 
-def by_rarity(words: str, ranks: bytearray) -> Column:
+def by_rarity(words: str, ranks: list[int]) -> Column:
     """The words, rarest first, each as a long: its rank above 56 bits of its hash."""
-    table = F.lit(ranks)
+    table = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")  # Spark makes it one constant
 
     def key(w: Column) -> Column:
-        rank = F.ascii(F.substring(table, F.pmod(w, F.lit(CLASSES)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(rank.cast("long"), 56).bitwiseOR(w.bitwiseAND(F.lit((1 << 56) - 1)))
+        rank = F.get(table, w.bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
+        return F.shiftleft(rank, 56).bitwiseOR(w.bitwiseAND(F.lit((1 << 56) - 1)))
 
     return F.sort_array(F.transform(words, key))
 
@@ -75,22 +85,23 @@ def word_only(ranked: Column) -> Column:
     return (ranked.bitwiseAND(F.lit(0xFFFFFFFF)) - 2**31).cast("int")
 
 
-def bitmap(words: str, half: int) -> Column:
-    """64 bits, each telling whether an odd number of the words whose hash falls into this half have it."""
-    def add(bits: Column, w: Column) -> Column:
-        bit = F.when(w.bitwiseAND(F.lit(64)) == 64 * half, F.expr("1L")).otherwise(F.expr("0L"))
-        return bits.bitwiseXOR(F.call_function("shiftleft", bit, w.bitwiseAND(F.lit(63)).cast("int")))
+def parities(words: str, counts: str = "1L") -> Column:
+    """64 bits, each telling whether an odd number of words have it; ``counts``: SQL, 1 for each word ``w`` to look at, else 0."""
+    return F.expr(f"aggregate({words}, 0L, (bits, w) -> bits ^ shiftleft({counts}, cast(w & 63L as int)))")
+
 
-    return F.aggregate(words, F.lit(0).cast("long"), add)
+def alike(percent: int, columns: list[str]) -> str:
+    """SQL: the parities of lines ``l`` and ``r`` don't rule out that they are similar enough."""
+    unlike = " + ".join(f"bit_count(l.{c} ^ r.{c})" for c in columns)  # never more than the words that only one line has
+    return f"({unlike}) * {100 + percent} <= (l.n + r.n) * {100 - percent}"
 
 
 def possible(percent: int) -> str:
     """SQL: lines ``l`` and ``r``, filed under a common word, may be similar enough."""
     need = f"(((l.n + r.n) * {percent} + {99 + percent}) div {100 + percent})"
-    unlike = "bit_count(l.low ^ r.low) + bit_count(l.high ^ r.high)"  # never more than the words that only one line has
-    return (f"least(l.n, r.n) * 100 >= greatest(l.n, r.n) * {percent}"
-            f" and 1 + least(l.place, r.place) + least(l.n - l.place, r.n - r.place) - 1 >= {need}"
-            f" and {unlike} <= l.n + r.n - 2 * {need}")
+    # The first test is quick and rejects nearly all pairs.
+    return (f"{alike(percent, ['low', 'high'])} and least(l.n, r.n) * 100 >= greatest(l.n, r.n) * {percent}"
+            f" and least(l.place, r.place) + least(l.n - l.place, r.n - r.place) >= {need}")
 
 
 def with_earlier_match(lines: DataFrame, percent: int, first_words: int = 3) -> DataFrame:
@@ -102,13 +113,17 @@ def with_earlier_match(lines: DataFrame, percent: int, first_words: int = 3) ->
     under their whole prefixes.
     """
     earlier = "(r.id < l.id or r.id = l.id and r.line < l.line)"
-    pair = f"l.word = r.word and l.mark != r.mark and {earlier} and {possible(percent)}"
+    pair = (f"l.word = r.word and l.mark != r.mark and {earlier} and {possible(percent)}"
+            f" and (least(l.n, r.n) < {LONG} or {alike(percent, MORE)})")
     common = "size(array_intersect(l.words, r.words))"
     similar = F.expr(f"{pair} and {common} * 100 >= (l.n + r.n - {common}) * {percent}")
     key = ["id", "line", *SAME]
+    hashes = F.when(F.col("n") >= LONG, F.transform("words", lambda w: F.xxhash64(w)))
+    more = [parities("hashes", f"if(shiftright(w, 6) & {len(MORE) - 1}L = {i}, 1L, 0L)").alias(c) for i, c in enumerate(MORE)]
+    lines = stored(lines.withColumn("hashes", hashes).select(*key, *more, "words", "prefix"), "line-sets")
 
     def filed(rows: DataFrame, *more: str, prefix: str = "prefix") -> DataFrame:
-        return rows.select(*key, *more, F.posexplode(F.expr(prefix)).alias("place", "word"))
+        return rows.select(*key, *MORE, *more, F.posexplode(F.expr(prefix)).alias("place", "word"))
 
     few = filed(lines, "words", prefix=f"slice(prefix, 1, {first_words})")
     quick = stored(few.alias("l").join(few.alias("r"), similar, "left_semi").select(*SAME).distinct(), "near-lines")
@@ -128,15 +143,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     Documents without an id keep all their lines and are compared with none.
     Other ids must be unique; an empty table gives an empty result.
     """
-    ranks = rarity(exploded_lines(docs, id_col, text_col))
+    ranks = rarity(docs, text_col)
     counted = (exploded_lines(docs, id_col, text_col).withColumn("words", words_of(F.col("text"))).drop("text")
                .withColumn("n", F.size("words")))
     prefix = F.expr(f"n - (n * {percent} + 99) div 100 + 1").cast("int")
     # Blank lines go after the write: a filter before it would make Spark split every line twice.
     lines = stored(counted.withColumn("sorted", by_rarity("words", ranks)).select(
-        "id", "line", "n", F.xxhash64("sorted").alias("mark"), bitmap("words", 0).alias("low"),
-        bitmap("words", 1).alias("high"),
-        F.transform(F.slice("sorted", F.lit(1), prefix), word_only).alias("prefix")), "line-words"
+        "id", "line", "n", F.xxhash64("sorted").alias("mark"), parities("words").alias("all"),
+        parities("words", "shiftright(w, 6) & 1L").alias("low"), F.transform(F.slice("sorted", F.lit(1), prefix), word_only).alias("prefix"))
+        .select("id", "line", "n", "mark", "low", F.col("all").bitwiseXOR(F.col("low")).alias("high"), "prefix"), "line-words"
     ).filter("n > 0")
     first = F.min_by(F.struct("id", "line", "prefix"), F.struct("id", "line"))
     distinct = stored(lines.groupBy(*SAME).agg(first.alias("first")).select(*SAME, "first.*"), "distinct-lines")
@@ -149,8 +164,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     # The lines to compare go to their documents, so that texts are shuffled once and only their words from there on.
     wanted = some.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("line", *SAME, "prefix")).alias("_wanted"))
     texts = docs.select(F.col(id_col).alias("id"), F.split(F.col(text_col), "\n").alias("text"))
-    full = stored(texts.join(wanted, F.col("id") == F.col("_id")).select("id", "text", F.inline("_wanted"))
-                  .select("id", "line", *SAME, distinct_words(F.get("text", F.col("line"))).alias("words"), "prefix"), "line-sets")
+    full = (texts.join(wanted, F.col("id") == F.col("_id")).select("id", "text", F.inline("_wanted"))
+            .select("id", "line", *SAME, distinct_words(F.get("text", F.col("line"))).alias("words"), "prefix"))
     near = stored(with_earlier_match(full, percent), "similar-lines").withColumn("near", F.lit(True))
     verdicts = (distinct.select(*SAME, F.col("id").alias("first_id"), F.col("line").alias("first_line"))
                 .join(near, SAME, "left"))

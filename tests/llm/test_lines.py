@@ -1,6 +1,7 @@
 import random
 import re
 
+from caremap.llm import lines
 from caremap.llm.lines import document_lines, repeated_lines, without_repeated_lines
 
 
@@ -41,6 +42,25 @@ def test_variants_of_made_up_lines(texts):
     assert found(repeated_lines(texts(rows))) == by_brute_force(list(enumerate(rows, 1)))
 
 
+def test_long_lines_equal_brute_force_and_unlike_ones_are_not_compared_word_by_word(texts, monkeypatch):
+    draw = random.Random(3)
+    base = [[f"w{draw.randrange(2000)}" for _ in range(n)] for n in (95, 105, 120, 400)]
+    near = ["\n".join(" ".join(w for w in line if draw.random() < 0.92) for line in base) for _ in range(25)]
+    assert found(repeated_lines(texts(near))) == by_brute_force(list(enumerate(near, 1)))
+
+    rows = {}
+
+    def counted(df, label, store=lines.stored):
+        out = store(df, label)
+        rows[label] = out.count()
+        return out
+
+    monkeypatch.setattr(lines, "stored", counted)
+    unlike = [" ".join(f"w{draw.randrange(2000)}" for _ in range(400)) for _ in range(100)]
+    assert found(repeated_lines(texts(unlike))) == set()
+    assert rows["distinct-lines"] == 100 and rows["open-lines"] == 0
+
+
 def test_odd_texts_and_the_cut_text(texts):
     rows = [None, "", "\n\n", "a b c d e\nshort\nshort", "A  b\tc d e\nnew", "one\ntwo", "e d c b a\n"]
     docs = texts(rows).selectExpr("*", "1 as id", "2 as line", "3 as n", "4 as word")

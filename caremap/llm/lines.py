@@ -5,10 +5,11 @@ earlier line (by document id, then line number) is the same or has a Jaccard
 similarity of at least the threshold.
 
 Words are ordered by rarity.  Two similar lines must share one of their rarest
-words, so each line is only filed under a short prefix of them.  Lines filed
-together are sorted out by their lengths, by the places of the common word and
-by the parities of their words, all of which never reject a similar pair.  Only
-lines that then still have a possible partner are compared on their full sets.
+words, so each line is only filed under a short prefix of them, together with
+lines of about its length.  Lines filed together are sorted out by the places of
+their rarest common word and by the parities of their words, which never reject
+a similar pair.  Only lines that then still have a possible partner are compared
+on their full sets.
 
 Equal lines are one to the join, and it asks only whether a partner exists, so
 neither a line that occurs everywhere nor a large group of variants is ever
@@ -26,10 +27,12 @@ from caremap.llm.common import LOWER, UPPER, stored
 from caremap.tables import read_table
 
 #: Word counts are kept for this many classes of words, whatever the number of words.
-CLASSES = 1 << 18
-#: Lines of at least so many words need more parities to be told apart, which these columns hold.
-LONG, MORE = 100, [f"more{i}" for i in range(8)]
+CLASSES = 1 << 16
+#: Lines of at least MEDIUM words need 128 parities to be told apart, those of LONG also the ones in the columns MORE.
+MEDIUM, LONG, MORE = 64, 100, [f"more{i}" for i in range(8)]
 SAME = ["mark", "low", "high", "n"]
+#: Lines of these characters alone have no white space but blanks, and lower-casing changes only their A-Z.
+PLAIN = r"\A[ -~\u00A0-\u00BF\u00DF-\u00FF\u2010-\u2027]*\z"
 
 
 def distinct_words(line: Column) -> Column:
@@ -40,7 +43,8 @@ def distinct_words(line: Column) -> Column:
 def split_words(line: Column) -> Column:
     """The lower-cased words of a line; some may be empty."""
     spaces = "\t\n\v\f\r"
-    return F.split(F.translate(line, UPPER + spaces, LOWER + " " * len(spaces)), " ")
+    any_line = F.translate(line, UPPER + spaces, LOWER + " " * len(spaces))  # much slower
+    return F.split(F.when(line.rlike(PLAIN), F.lower(line)).otherwise(any_line), " ")
 
 
 def words_of(line: Column) -> Column:
@@ -97,11 +101,25 @@ def alike(percent: int, columns: list[str]) -> str:
 
 
 def possible(percent: int) -> str:
-    """SQL: lines ``l`` and ``r``, filed under a common word, may be similar enough."""
-    need = f"(((l.n + r.n) * {percent} + {99 + percent}) div {100 + percent})"
-    # The first test is quick and rejects nearly all pairs.
-    return (f"{alike(percent, ['low', 'high'])} and least(l.n, r.n) * 100 >= greatest(l.n, r.n) * {percent}"
-            f" and least(l.place, r.place) + least(l.n - l.place, r.n - r.place) >= {need}")
+    """SQL: lines ``l`` and ``r``, filed under their rarest common word, may be similar enough."""
+    # They have no rarer word in common, so they share at most the words from that place on.
+    return (f"least(l.n - l.place, r.n - r.place) * {100 + percent} >= (l.n + r.n) * {percent}"
+            f" and if((l.n < {MEDIUM}) = (r.n < {MEDIUM}), {alike(percent, ['low', 'high'])},"
+            f" bit_count(l.low ^ l.high ^ r.low ^ r.high) * {100 + percent} <= (l.n + r.n) * {100 - percent})")
+
+
+def by_length(filed: DataFrame, percent: int) -> DataFrame:
+    """Lines filed under a word, filed under the word and the lengths of the longer line of a pair instead.
+
+    A line is filed under its own length, and as the shorter one under those that
+    ``possible`` allows a longer line to have.
+    """
+    def lengths(n: str) -> str:
+        return f"cast(floor(log(1.5, {n})) as int)"
+
+    longest = f"greatest(n, (n - place) * {100 + percent} div {percent} - n)"
+    return (filed.withColumn("length", F.explode(F.expr(f"sequence({lengths('n')}, {lengths(longest)})")))
+            .select(*SAME, "place", F.hash("word", "length").alias("word")))
 
 
 def with_earlier_match(lines: DataFrame, percent: int, first_words: int = 3) -> DataFrame:
@@ -116,7 +134,7 @@ def with_earlier_match(lines: DataFrame, percent: int, first_words: int = 3) ->
     pair = (f"l.word = r.word and l.mark != r.mark and {earlier} and {possible(percent)}"
             f" and (least(l.n, r.n) < {LONG} or {alike(percent, MORE)})")
     common = "size(array_intersect(l.words, r.words))"
-    similar = F.expr(f"{pair} and {common} * 100 >= (l.n + r.n - {common}) * {percent}")
+    similar = F.expr(f"{pair} and {common} * {100 + percent} >= (l.n + r.n) * {percent}")
     key = ["id", "line", *SAME]
     hashes = F.when(F.col("n") >= LONG, F.transform("words", lambda w: F.xxhash64(w)))
     more = [parities("hashes", f"if(shiftright(w, 6) & {len(MORE) - 1}L = {i}, 1L, 0L)").alias(c) for i, c in enumerate(MORE)]
@@ -150,21 +168,24 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     # Blank lines go after the write: a filter before it would make Spark split every line twice.
     lines = stored(counted.withColumn("sorted", by_rarity("words", ranks)).select(
         "id", "line", "n", F.xxhash64("sorted").alias("mark"), parities("words").alias("all"),
-        parities("words", "shiftright(w, 6) & 1L").alias("low"), F.transform(F.slice("sorted", F.lit(1), prefix), word_only).alias("prefix"))
+        F.when(F.col("n") < MEDIUM, F.lit(0).cast("long")).otherwise(parities("words", "shiftright(w, 6) & 1L")).alias("low"),
+        F.transform(F.slice("sorted", F.lit(1), prefix), word_only).alias("prefix"))
         .select("id", "line", "n", "mark", "low", F.col("all").bitwiseXOR(F.col("low")).alias("high"), "prefix"), "line-words"
     ).filter("n > 0")
-    first = F.min_by(F.struct("id", "line", "prefix"), F.struct("id", "line"))
+    first = F.min(F.struct("id", "line", "prefix"))
     distinct = stored(lines.groupBy(*SAME).agg(first.alias("first")).select(*SAME, "first.*"), "distinct-lines")
     # Both sides of the joins below use the same columns in the order of the files, so that Spark shuffles them once.
     # Lines of so few words that one more or less makes them unlike can only equal others, which is settled already.
     filed = distinct.filter(f"n * {100 - percent} >= {percent}").select(*SAME, F.posexplode("prefix").alias("place", "word"))
+    filed = by_length(filed, percent)
     some = (filed.alias("l").join(filed.alias("r"), F.expr(
         f"l.word = r.word and l.mark != r.mark and {possible(percent)}"), "left_semi").select("mark").distinct())
     some = stored(distinct.join(some, "mark", "left_semi"), "lines-with-partners")
     # The lines to compare go to their documents, so that texts are shuffled once and only their words from there on.
     wanted = some.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("line", *SAME, "prefix")).alias("_wanted"))
-    texts = docs.select(F.col(id_col).alias("id"), F.split(F.col(text_col), "\n").alias("text"))
-    full = (texts.join(wanted, F.col("id") == F.col("_id")).select("id", "text", F.inline("_wanted"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    full = (texts.join(wanted, F.col("id") == F.col("_id")).select("id", F.split("text", "\n").alias("text"), "_wanted")
+            .select("id", "text", F.inline("_wanted"))
             .select("id", "line", *SAME, distinct_words(F.get("text", F.col("line"))).alias("words"), "prefix"))
     near = stored(with_earlier_match(full, percent), "similar-lines").withColumn("near", F.lit(True))
     verdicts = (distinct.select(*SAME, F.col("id").alias("first_id"), F.col("line").alias("first_line"))

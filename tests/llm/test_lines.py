@@ -86,3 +86,21 @@ def test_words_whose_short_hashes_are_equal_and_documents_without_an_id(spark, t
     docs = texts([(None, "same line here", "a"), (None, "same line here", "a"), (1, "same line here", "a"), (2, "same line here", "a")])
     assert sorted((r.doc_id or 0, r.text) for r in without_repeated_lines(docs).collect()) == [
         (0, "same line here"), (0, "same line here"), (1, "same line here"), (2, "")]
+
+
+def test_capitals_and_white_space_outside_ascii(texts):
+    rows = ["Über den Fluß\u00a0geht Élan", "über den fluß\u00a0geht élan", "Über DEN\tFluß\u00a0geht  Élan", "\u0130I x\u2028y\nΣΑΣ a", "\u0130i X\u2028Y\nσας a"]
+    assert found(repeated_lines(texts(rows))) == {(3, 0), (5, 0)} == by_brute_force(list(enumerate(rows, 1)))
+
+
+def test_lines_of_a_common_word_are_filed_with_lines_of_about_their_length(spark):
+    lengths = range(4, 200)
+    rows = [(n, 0, 0, n, place, 7) for n in lengths for place in range(n - -(-n * 8 // 10) + 1)]
+    keys = {}
+    for r in lines.by_length(spark.createDataFrame(rows, "mark long, low long, high long, n int, place int, word int"), 80).collect():
+        keys.setdefault((r.n, r.place), set()).add(r.word)
+    assert not keys[20, 0] & keys[60, 0]
+    for a in lengths:
+        for b in range(a, min(200, a * 10 // 8 + 1)):
+            need = -(-(a + b) * 8 // 18)  # so many common words, of which the rarest may come at these places
+            assert all(keys[a, i] & keys[b, j] for i in range(a - need + 1) for j in range(b - need + 1))
